@@ -28,9 +28,22 @@ HIDDEN_RE = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']
 # nothing, so an anchor nested in another one is still found.
 ANCHOR_RE = r"(?is)<a(\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?>(?=(.*?)(?:</a\s*>|$))"
 
-# One attribute: name (1), then optionally a double-quoted (2),
-# single-quoted (3) or unquoted (4) value.
-ATTR_RE = r"(?s)([^\s\"'>/=][^\s\"'>/=]*)(?:\s*=+\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?"
+# Attribute text of an open tag is a sequence of whitespace-separated
+# attributes: a name, optionally '=' and a double-, single- or unquoted value.
+_ATTR = r"""\s+[^\s"'>/=]+(?:\s*=+\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
+
+
+def _attr_re(name: str) -> str:
+    """Pattern finding the *last* attribute ``name``; groups 1-3 hold its value.
+
+    The greedy prefix skips whole attributes, so a name inside another
+    attribute's value never matches.
+    """
+    return (
+        rf"(?is)^(?:{_ATTR})*\s+{name}(?![^\s/>=])"
+        r"""(?:\s*=+\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?"""
+    )
+
 
 # A tag inside anchor content; anything else between tags is text.
 TAG_RE = r"<[a-zA-Z/!?][^>]*>"
@@ -84,22 +97,20 @@ def visible_html(html: Column) -> Column:
     return F.regexp_replace(html, F.lit(HIDDEN_RE), F.lit(""))
 
 
+def has_attribute(attrs: Column, name: str) -> Column:
+    """True when an open tag's attribute text has attribute ``name``."""
+    return F.coalesce(attrs, F.lit("")).rlike(_attr_re(name))
+
+
 def attribute(attrs: Column, name: str) -> Column:
     """Value of attribute ``name`` in an open tag's attribute text.
 
     Null when the attribute is absent, '' when it has no value.  When an
     attribute repeats, the last one wins.
     """
-    names = F.regexp_extract_all(attrs, F.lit(ATTR_RE), 1)
-    dq = F.regexp_extract_all(attrs, F.lit(ATTR_RE), 2)
-    sq = F.regexp_extract_all(attrs, F.lit(ATTR_RE), 3)
-    uq = F.regexp_extract_all(attrs, F.lit(ATTR_RE), 4)
-    zipped = F.arrays_zip(names.alias("n"), dq.alias("d"), sq.alias("s"), uq.alias("u"))
-    hits = F.filter(zipped, lambda a: F.lower(a["n"]) == F.lit(name))
-    last = F.try_element_at(hits, F.lit(-1))
-    return F.when(
-        F.size(hits) > 0, F.concat(last["d"], last["s"], last["u"])
-    )
+    pattern = _attr_re(name)
+    value = F.concat(*[F.regexp_extract(attrs, pattern, g) for g in (1, 2, 3)])
+    return F.when(has_attribute(attrs, name), value)
 
 
 def text_of(fragment: Column) -> Column:
@@ -108,23 +119,18 @@ def text_of(fragment: Column) -> Column:
     return F.array_join(F.transform(nodes, lambda t: strip_unicode(decode_entities(t))), "")
 
 
-def anchors(html: Column) -> Column:
-    """Array of ``struct(href, text)`` for every ``<a>`` with an href, in document order."""
+def anchor_parts(html: Column) -> Column:
+    """Array of ``struct(attrs, inner)`` for every ``<a>`` with an href, in document order.
+
+    Only the cheap presence test runs here; href values and texts are
+    computed per anchor after the array is exploded, which keeps each
+    expression small.
+    """
     visible = visible_html(html)
     attrs = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 1)
     inner = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 2)
     pairs = F.arrays_zip(attrs.alias("attrs"), inner.alias("inner"))
-    parsed = F.transform(
-        pairs,
-        lambda p: F.struct(
-            decode_entities(attribute(p["attrs"], "href")).alias("href"),
-            p["inner"].alias("inner"),
-        ),
-    )
-    with_href = F.filter(parsed, lambda a: a["href"].isNotNull())
-    return F.transform(
-        with_href, lambda a: F.struct(a["href"].alias("href"), text_of(a["inner"]).alias("text"))
-    )
+    return F.filter(pairs, lambda p: has_attribute(p["attrs"], "href"))
 
 
 def first_element(html: Column, tag: str, class_token: str) -> Column:

@@ -17,14 +17,23 @@ from crawlcat.functions import urls as U
 
 
 def explode_anchors(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
-    """One row per hyperlink: ``keep`` columns + pos (0-based), href, text."""
-    return pages.select(
-        *keep, F.posexplode(H.anchors(F.col("html"))).alias("pos", "anchor")
-    ).select(
+    """One row per hyperlink: ``keep`` columns + pos (0-based), href, text.
+
+    Three narrow steps: explode the anchors of each page, take the raw href
+    and content of each, then decode and flatten them.
+    """
+    parts = pages.select(*keep, F.posexplode(H.anchor_parts(F.col("html"))).alias("pos", "a"))
+    raw = parts.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
-        F.col("anchor.href").alias("href"),
-        F.col("anchor.text").alias("text"),
+        H.attribute(F.col("a.attrs"), "href").alias("_href"),
+        F.col("a.inner").alias("_inner"),
+    )
+    return raw.select(
+        *keep,
+        "pos",
+        H.decode_entities(F.col("_href")).alias("href"),
+        H.text_of(F.col("_inner")).alias("text"),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from crawlcat.config import DEFAULT_AS_OF
 from crawlcat.functions import urls as U
 from crawlcat.operators import dedup, links, listings as LS
-from crawlcat.session import scratch_path
+from crawlcat.session import materialize, scratch_path
 from crawlcat.sources import store
 from crawlcat.sources.tables import read_table, usable_fetches
 
@@ -271,7 +271,7 @@ def hub_ingest(
     candidates = fetched.join(seed_links, "url", "left_semi")
     catalog, index = _current_state(spark, data_dir, store_root)
     ids = dedup.greedy_two_key(candidates, catalog.select("url"), index.select("checksum"))
-    accepted = (
+    accepted = materialize(
         candidates.join(ids.select("fetch_seq"), "fetch_seq", "left_semi")
         .join(listing_category, "listing_id", "left")
         .select(

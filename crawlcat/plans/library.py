@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from crawlcat.config import MAX_EMPTY_PAGES, TEST_MODE_PAGES
 from crawlcat.functions import urls as U
 from crawlcat.operators import classify, links, listings as LS, paging, scan
+from crawlcat.session import materialize
 from crawlcat.sources.tables import read_table, usable_fetches
 
 
@@ -252,15 +253,15 @@ def discovery(
     Keys: ``total_pages``, ``links_per_page``, ``running_total``,
     ``early_stop`` and ``links`` (the kept first-seen links with pos).
     """
-    fs = first_seen_links(library_link_rows(spark, data_dir, max_pages=max_pages))
-    totals = paging.total_pages(
-        _library(spark, data_dir), _first_page_counts(spark, data_dir), max_pages
+    fs = materialize(first_seen_links(library_link_rows(spark, data_dir, max_pages=max_pages)))
+    totals = materialize(
+        paging.total_pages(_library(spark, data_dir), _first_page_counts(spark, data_dir), max_pages)
     )
     usable = _library_usable_pages(spark, data_dir, max_pages).join(
         totals.select("listing_id", "pages"), "listing_id"
     ).where(F.col("page_no") < F.col("pages"))
     per_page = paging.links_per_page(usable, fs)
-    stops = paging.early_stop(per_page, max_empty)
+    stops = materialize(paging.early_stop(per_page, max_empty))
     kept = (
         fs.join(totals.select("listing_id", "pages"), "listing_id")
         .where(F.col("page_no") < F.col("pages"))
