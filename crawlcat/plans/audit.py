@@ -288,3 +288,116 @@ def log_retention_sweep(
 ) -> DataFrame:
     """Run logs older than the retention period (selection only; nothing is deleted)."""
     return expired_logs(read_table(spark, data_dir, "stored_files"), as_of, retention_days)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ---------
+
+_SEARCHED_FILES_SQL = """
+WITH seeds AS (
+  SELECT lower(trim(category)) AS category, seed_rank
+  FROM listings WHERE layout = 'hub' AND active
+), folders AS (
+  SELECT category AS folder,
+         row_number() OVER (ORDER BY min(seed_rank), category) AS folder_rank
+  FROM seeds GROUP BY category
+), files AS (
+  SELECT DISTINCT * FROM stored_files
+), ranked AS (
+  SELECT f.filename, f.path, f.folder, f.content_sha256,
+         CASE WHEN f.folder = '' THEN 2147483647 ELSE d.folder_rank END AS rnk
+  FROM files f LEFT JOIN folders d ON f.folder = d.folder
+), best AS (
+  SELECT filename, path, content_sha256 AS current_sha256 FROM ranked
+  WHERE rnk IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY filename ORDER BY rnk, path) = 1
+), resolved AS (
+  SELECT c.*, b.path, b.current_sha256 FROM catalog_entries c LEFT JOIN best b USING (filename)
+)
+"""
+
+RESOLVE_FILES_SQL = _SEARCHED_FILES_SQL + "SELECT url, filename, path, current_sha256 FROM resolved"
+
+AUDIT_MISSING_SQL = _SEARCHED_FILES_SQL + (
+    "SELECT url, filename, checksum FROM resolved WHERE path IS NULL"
+)
+
+AUDIT_MISMATCH_SQL = _SEARCHED_FILES_SQL + (
+    "SELECT url, filename, checksum, current_sha256, path FROM resolved "
+    "WHERE path IS NOT NULL AND current_sha256 <> checksum"
+)
+
+TRACKED_NAMES_SQL = _SEARCHED_FILES_SQL + (
+    "SELECT filename, count(*) AS rows FROM resolved WHERE path IS NOT NULL GROUP BY filename"
+)
+
+AUDIT_ORPHANS_SQL = _SEARCHED_FILES_SQL + """
+SELECT f.path, f.folder || '/' || f.filename AS item
+FROM files f JOIN folders d ON f.folder = d.folder
+WHERE f.filename NOT IN (SELECT filename FROM resolved WHERE path IS NOT NULL)
+"""
+
+CATALOG_AFTER_AUDIT_SQL = _SEARCHED_FILES_SQL + """
+SELECT url, filename, download_date,
+       CASE WHEN current_sha256 <> checksum THEN current_sha256 ELSE checksum END AS checksum,
+       size_bytes, ordinal
+FROM resolved WHERE path IS NOT NULL
+"""
+
+CHECKSUM_INDEX_FOLD_SQL = _SEARCHED_FILES_SQL + """
+, ops AS (
+  SELECT checksum, url, -9223372036854775808 AS ord, true AS keep FROM checksum_index
+  UNION ALL
+  SELECT checksum, NULL, ordinal, false FROM resolved WHERE path IS NULL
+  UNION ALL
+  SELECT current_sha256, url, ordinal, true FROM resolved
+  WHERE path IS NOT NULL AND current_sha256 <> checksum
+)
+SELECT checksum, url FROM ops
+QUALIFY row_number() OVER (PARTITION BY checksum ORDER BY ord DESC) = 1 AND keep
+"""
+
+_ISSUES_SQL = _SEARCHED_FILES_SQL + """
+, issues AS (
+  SELECT 'missing' AS kind, filename AS item FROM resolved WHERE path IS NULL
+  UNION ALL
+  SELECT 'mismatch', filename FROM resolved WHERE path IS NOT NULL AND current_sha256 <> checksum
+  UNION ALL
+  SELECT 'orphan', f.folder || '/' || f.filename
+  FROM files f JOIN folders d ON f.folder = d.folder
+  WHERE f.filename NOT IN (SELECT filename FROM resolved WHERE path IS NOT NULL)
+)
+"""
+
+CATALOG_AUDIT_ISSUES_SQL = _ISSUES_SQL + "SELECT kind, item FROM issues"
+
+ISSUE_COUNTS_SQL = _ISSUES_SQL + """
+SELECT k.kind, count(i.kind) AS issues
+FROM (VALUES ('missing'), ('mismatch'), ('orphan')) k(kind) LEFT JOIN issues i USING (kind)
+GROUP BY k.kind
+UNION ALL
+SELECT NULL, count(*) FROM issues
+"""
+
+ISSUES_AS_ARRAYS_SQL = _ISSUES_SQL + """
+SELECT coalesce(list_sort(list(item) FILTER (WHERE kind = 'missing')), []) AS missing_files,
+       coalesce(list_sort(list(item) FILTER (WHERE kind = 'mismatch')), []) AS checksum_mismatches,
+       coalesce(list_sort(list(item) FILTER (WHERE kind = 'orphan')), []) AS orphaned_files,
+       count(*) AS total
+FROM issues
+"""
+
+FILE_INVENTORY_SQL = """
+WITH folders AS (
+  SELECT DISTINCT lower(trim(category)) AS folder FROM listings WHERE layout = 'hub' AND active
+)
+SELECT DISTINCT s.path, CASE WHEN s.folder = '' THEN NULL ELSE s.folder END AS category,
+       s.filename, s.length, s.modification_time
+FROM stored_files s
+WHERE s.folder = '' OR s.folder IN (SELECT folder FROM folders)
+"""
+
+LOG_RETENTION_SWEEP_SQL = """
+SELECT DISTINCT path, modification_time, length FROM stored_files
+WHERE filename LIKE '%.log'
+  AND modification_time < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 90 DAY
+"""

@@ -374,3 +374,55 @@ def partitioned_artifacts(
 
 def as_of_or_default(as_of: datetime | None) -> datetime:
     return DEFAULT_AS_OF if as_of is None else as_of
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ---------
+
+SEED_LISTINGS_SQL = """
+WITH seeds AS (
+  SELECT listing_id, seed_rank, lower(trim(category)) AS category, listing_url
+  FROM listings WHERE layout = 'hub' AND active
+), ranks AS (
+  SELECT category, row_number() OVER (ORDER BY min(seed_rank), category) AS category_rank
+  FROM seeds GROUP BY category
+)
+SELECT s.listing_id, s.seed_rank, s.category, r.category_rank, s.listing_url
+FROM seeds s JOIN ranks r USING (category)
+"""
+
+VALID_CATEGORY_SQL = """
+SELECT DISTINCT l.category AS requested,
+       lower(trim(l.category)) IN (
+         SELECT lower(trim(category)) FROM listings WHERE layout = 'hub' AND active
+       ) AS valid
+FROM listings l WHERE l.layout = 'hub' AND l.category IS NOT NULL
+"""
+
+NEW_URLS_SQL = """
+SELECT fetch_seq, url FROM fetched_files
+WHERE fetch_ok AND url NOT IN (SELECT url FROM catalog_entries)
+"""
+
+NEW_CHECKSUMS_SQL = """
+SELECT fetch_seq, checksum FROM fetched_files
+WHERE fetch_ok AND checksum IS NOT NULL
+  AND checksum NOT IN (SELECT checksum FROM checksum_index)
+"""
+
+URL_BASENAME_SQL = """
+WITH u AS (
+  SELECT url FROM fetched_files WHERE url IS NOT NULL
+  UNION SELECT url FROM catalog_entries
+), p AS (
+  SELECT url,
+         regexp_replace(
+           regexp_replace(regexp_extract(url, '^(?:[a-zA-Z][a-zA-Z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1),
+                          ';[^/]*$', ''),
+           '/+$', '') AS path
+  FROM u
+)
+SELECT url, string_split(path, '/')[-1] AS basename,
+       CASE WHEN string_split(path, '/')[-1] = '' THEN 'file_' || md5(url)[1:8] || '.csv'
+            ELSE string_split(path, '/')[-1] END AS filename
+FROM p
+"""

@@ -318,3 +318,11 @@ def new_link_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cats.join(counts, "category", "left").select(
         "category", F.coalesce("links", F.lit(0)).cast("long").alias("links")
     )
+
+
+def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable page snapshot: the latest successful fetch of every listing page."""
+    pages = read_table(spark, data_dir, "crawled_pages")
+    return LS.latest_usable_pages(pages).select(
+        "listing_id", "page_no", "fetch_id", "page_url", "fetched_at", "html"
+    )

@@ -179,3 +179,38 @@ def write_checksum_index(
     if target is not None:
         sinks.write_json_object(index, "checksum", F.col("url"), target)
     return sinks.json_document(index, "checksum", F.col("url"))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ---------
+
+_SEED_CATEGORIES_SQL = """
+WITH cats AS (
+  SELECT lower(trim(category)) AS category, min(seed_rank) AS first_rank
+  FROM listings WHERE layout = 'hub' AND active GROUP BY 1
+)
+"""
+
+CATEGORY_CONTAINS_SQL = _SEED_CATEGORIES_SQL + """
+SELECT c.url, k.category, c.size_bytes
+FROM catalog_entries c JOIN cats k ON contains(lower(c.filename), k.category)
+"""
+
+CATEGORY_REPORT_SQL = _SEED_CATEGORIES_SQL + """
+, per AS (
+  SELECT k.category, count(c.url) AS files, coalesce(sum(c.size_bytes), 0) AS bytes
+  FROM cats k LEFT JOIN catalog_entries c ON contains(lower(c.filename), k.category)
+  GROUP BY k.category
+), tot AS (
+  SELECT NULL AS category, count(*) AS files, coalesce(sum(size_bytes), 0) AS bytes
+  FROM catalog_entries
+), rows AS (SELECT * FROM per UNION ALL SELECT * FROM tot)
+SELECT category, files, bytes,
+       round_even(CAST(bytes AS DECIMAL(38, 10)) / 1048576, 2)::DECIMAL(20, 2) AS mb
+FROM rows
+"""
+
+REPORT_TOTALS_SQL = """
+SELECT count(*) AS files, coalesce(sum(size_bytes), 0) AS bytes,
+       round_even(CAST(coalesce(sum(size_bytes), 0) AS DECIMAL(38, 10)) / 1048576, 2)::DECIMAL(20, 2) AS mb
+FROM catalog_entries
+"""
