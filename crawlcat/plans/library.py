@@ -170,8 +170,17 @@ def _library_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absolutize_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Library data links made absolute by the prefix rule against the listing's site."""
-    return _library_listing_links(spark, data_dir).select(
+    """Library data links of every listing made absolute by the prefix rule.
+
+    The site root is taken from the listing URL of the page's listing, whatever
+    its layout, so the rule can be inspected on every data link in the crawl.
+    """
+    pages = usable_fetches(read_table(spark, data_dir, "crawled_pages"))
+    sites = read_table(spark, data_dir, "listings").select(
+        "listing_id", U.site_root(F.col("listing_url")).alias("site")
+    )
+    anchors = links.explode_anchors(pages, keep=("fetch_id", "listing_id"))
+    return links.library_data_links(anchors).join(sites, "listing_id").select(
         "fetch_id", "pos", "href", U.absolutize_prefix(F.col("site"), F.col("href")).alias("url")
     )
 
