@@ -34,17 +34,40 @@ _ATTR = r"""\s+[^\s"'>/=]+(?:\s*=+\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
 
 
 def _attr_re(name: str) -> str:
-    """Pattern finding the *last* attribute ``name``; groups 1-3 hold its value.
+    """Pattern finding the *last* attribute ``name``; group 1 holds it whole.
 
     The greedy prefix skips whole attributes, so a name inside another
-    attribute's value never matches.
+    attribute's value never matches.  Group 1 is ``name`` with its ``=value``
+    part if any, so it is non-empty exactly when the attribute is present.
     """
     return (
-        rf"(?is)^(?:{_ATTR})*\s+{name}(?![^\s/>=])"
-        r"""(?:\s*=+\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?"""
+        rf"(?is)^(?:{_ATTR})*\s+({name}(?![^\s/>=])"
+        r"""(?:\s*=+\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?)"""
     )
 
 
+# Name and '=' in front of an attribute's value, removed to leave the value
+# (quoted or not).
+_ATTR_HEAD_RE = r"(?s)^[^\s=]+\s*(?:=+\s*)?"
+
+
+def attribute_source(attrs: Column, name: str) -> Column:
+    """The whole last attribute ``name`` (``name="v"``) of an open tag, '' when absent."""
+    return F.regexp_extract(F.coalesce(attrs, F.lit("")), _attr_re(name), 1)
+
+
+def attribute_value(source: Column) -> Column:
+    """Value of an attribute taken by :func:`attribute_source`.
+
+    Null when the attribute is absent, '' when it has no value; quotes
+    around the value are removed.
+    """
+    raw = F.regexp_replace(source, _ATTR_HEAD_RE, "")
+    quoted = F.substring(raw, 1, 1).isin('"', "'")
+    value = F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
+    return F.when(source != "", value)
+
+
 # A tag inside anchor content; anything else between tags is text.
 TAG_RE = r"<[a-zA-Z/!?][^>]*>"
 
@@ -99,7 +122,7 @@ def visible_html(html: Column) -> Column:
 
 def has_attribute(attrs: Column, name: str) -> Column:
     """True when an open tag's attribute text has attribute ``name``."""
-    return F.coalesce(attrs, F.lit("")).rlike(_attr_re(name))
+    return attribute_source(attrs, name) != ""
 
 
 def attribute(attrs: Column, name: str) -> Column:
@@ -108,9 +131,7 @@ def attribute(attrs: Column, name: str) -> Column:
     Null when the attribute is absent, '' when it has no value.  When an
     attribute repeats, the last one wins.
     """
-    pattern = _attr_re(name)
-    value = F.concat(*[F.regexp_extract(attrs, pattern, g) for g in (1, 2, 3)])
-    return F.when(has_attribute(attrs, name), value)
+    return attribute_value(attribute_source(attrs, name))
 
 
 def text_of(fragment: Column) -> Column:
@@ -120,17 +141,24 @@ def text_of(fragment: Column) -> Column:
 
 
 def anchor_parts(html: Column) -> Column:
-    """Array of ``struct(attrs, inner)`` for every ``<a>`` with an href, in document order.
+    """Array of ``struct(href_source, inner)`` for every ``<a>`` with an href, in document order.
 
-    Only the cheap presence test runs here; href values and texts are
-    computed per anchor after the array is exploded, which keeps each
-    expression small.
+    ``href_source`` is the whole href attribute as written; its value and the
+    anchor text are computed per anchor after the array is exploded, which
+    keeps each expression small.
     """
-    visible = visible_html(html)
+    return visible_anchor_parts(visible_html(html))
+
+
+def visible_anchor_parts(visible: Column) -> Column:
+    """:func:`anchor_parts` of a document whose comments and scripts are already removed."""
     attrs = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 1)
     inner = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 2)
-    pairs = F.arrays_zip(attrs.alias("attrs"), inner.alias("inner"))
-    return F.filter(pairs, lambda p: has_attribute(p["attrs"], "href"))
+    pairs = F.arrays_zip(
+        F.transform(attrs, lambda a: attribute_source(a, "href")).alias("href_source"),
+        inner.alias("inner"),
+    )
+    return F.filter(pairs, lambda p: p["href_source"] != "")
 
 
 def first_element(html: Column, tag: str, class_token: str) -> Column:

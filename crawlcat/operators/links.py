@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crawlcat.config import HUB_EXTENSIONS, LIBRARY_EXTENSIONS
 from crawlcat.functions import html as H
 from crawlcat.functions import urls as U
+from crawlcat.sources.tables import spread
 
 
 def explode_anchors(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
@@ -22,11 +23,14 @@ def explode_anchors(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) ->
     Three narrow steps: explode the anchors of each page, take the raw href
     and content of each, then decode and flatten them.
     """
-    parts = pages.select(*keep, F.posexplode(H.anchor_parts(F.col("html"))).alias("pos", "a"))
+    bodies = spread(pages.select(*keep, "html")).select(
+        *keep, H.visible_html(F.col("html")).alias("_visible")
+    )
+    parts = bodies.select(*keep, F.posexplode(H.visible_anchor_parts(F.col("_visible"))).alias("pos", "a"))
     raw = parts.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
-        H.attribute(F.col("a.attrs"), "href").alias("_href"),
+        H.attribute_value(F.col("a.href_source")).alias("_href"),
         F.col("a.inner").alias("_inner"),
     )
     return raw.select(

@@ -33,7 +33,7 @@ def pager_pages(html) -> F.Column:
     block = F.coalesce(
         H.first_element(visible, "nav", "pager"), H.first_element(visible, "ul", "pager")
     )
-    hrefs = F.transform(H.anchor_parts(block), lambda a: H.attribute(a["attrs"], "href"))
+    hrefs = F.transform(H.anchor_parts(block), lambda a: H.attribute_value(a["href_source"]))
     nums = F.flatten(
         F.transform(hrefs, lambda h: F.regexp_extract_all(h, F.lit(PAGE_PARAM_RE), 1))
     )

@@ -271,8 +271,11 @@ def hub_ingest(
     candidates = fetched.join(seed_links, "url", "left_semi")
     catalog, index = _current_state(spark, data_dir, store_root)
     ids = dedup.greedy_two_key(candidates, catalog.select("url"), index.select("checksum"))
+    # The accepted ids are a subset of the candidates, so their payload is
+    # read back from the fetch table; the page-parsing lineage behind the
+    # candidates is not evaluated a second time.
     accepted = materialize(
-        candidates.join(ids.select("fetch_seq"), "fetch_seq", "left_semi")
+        fetched.join(ids.select("fetch_seq"), "fetch_seq", "left_semi")
         .join(listing_category, "listing_id", "left")
         .select(
             "url",

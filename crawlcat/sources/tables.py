@@ -61,6 +61,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly split scan over all task slots before CPU-heavy work.
+
+    A scan of a few large Parquet row groups yields fewer partitions than the
+    cluster has task slots, and per-row work such as parsing page bodies
+    would then run on a handful of cores.  Only in that case the rows are
+    redistributed round-robin; a scan that is already split finely (the
+    normal case on a large input) is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def usable_fetches(pages: DataFrame) -> DataFrame:
     """Fetches that produced a body: fetch_ok true and html present."""
     return pages.where(F.col("fetch_ok") & F.col("html").isNotNull())
