@@ -1,11 +1,13 @@
 """Keyword classification of links against the taxonomy table.
 
-The taxonomy is a small configuration table, so the substring match is a
-broadcast nested-loop join of links against keywords (a theta join on
-``contains``, the keyword side built, the link side streamed).  The long
-(link, category) pairs are folded back into an ordered category list per
-link with one shuffle keyed by the link.  The broadcast is guarded: above
-``MAX_BROADCAST_KEYWORDS`` rows the join is left to the planner.
+The taxonomy is a configuration table of a few dozen keywords.  When its
+row count is at most ``MAX_LITERAL_KEYWORDS`` (checked by counting it), the
+ordered category list is one native expression per link row: one
+``contains`` test per keyword, no join and no shuffle.  A larger taxonomy
+goes through the join form: a nested-loop join of links against keywords (a
+theta join on ``contains``; the keyword side broadcast when its checked size
+allows), whose (link, category) pairs are folded back into an ordered list
+with one shuffle keyed by the link.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYWORDS = 100_000
 
+# Largest taxonomy (in keyword rows) compiled into a literal expression.
+MAX_LITERAL_KEYWORDS = 2_000
+
 
 def keyword_table(rules: DataFrame) -> DataFrame:
     """(category, category_rank, keyword_lc) with keywords lower-cased, blanks kept."""
@@ -44,12 +49,46 @@ def match_pairs(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) -> Dat
     return pairs.groupBy(*key, "category").agg(F.min("category_rank").alias("category_rank"))
 
 
+def ordered_taxonomy(rules: DataFrame) -> list[tuple[str, list[str]]] | None:
+    """[(category, lower-cased keywords)] in rank order, or None when too large to inline."""
+    kw = keyword_table(rules)
+    if kw.count() > MAX_LITERAL_KEYWORDS:
+        return None
+    cats: dict[str, tuple[int, list[str]]] = {}
+    for r in kw.collect():
+        rank, words = cats.setdefault(r.category, (r.category_rank, []))
+        cats[r.category] = (min(rank, r.category_rank), words)
+        words.append(r.keyword_lc)
+    ordered = sorted(cats.items(), key=lambda kv: (kv[1][0], kv[0]))
+    return [(cat, sorted(words)) for cat, (_, words) in ordered]
+
+
+def categories_expr(probe: F.Column, taxonomy: list[tuple[str, list[str]]]) -> F.Column:
+    """Ordered array of the categories with a keyword contained in ``probe``."""
+    if not taxonomy:
+        return F.array().cast("array<string>")
+    hits = []
+    for cat, words in taxonomy:
+        cond = F.lit(False)
+        for w in words:
+            cond = cond | F.contains(probe, F.lit(w))
+        hits.append(F.when(cond, F.lit(cat)))
+    return F.array_compact(F.array(*hits))
+
+
 def with_categories(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """``links`` plus ``categories`` (ordered by rank; empty when none) and ``primary``.
 
-    ``key`` must identify a link row.  The input is read once: a left outer
-    nested-loop join keeps links that match nothing.
+    ``key`` must identify a link row.  A small taxonomy is applied as a
+    literal expression (narrow, no shuffle); a large one by the join form,
+    where a left outer nested-loop join keeps links that match nothing.
     """
+    taxonomy = ordered_taxonomy(rules)
+    if taxonomy is not None:
+        cats = categories_expr(_probe(links), taxonomy)
+        return links.withColumn("categories", cats).withColumn(
+            "primary", F.get(F.col("categories"), 0)
+        )
     kw = _maybe_broadcast(keyword_table(rules))
     probe = links.withColumn("_s", _probe(links))
     pairs = probe.join(kw, F.contains(probe["_s"], kw["keyword_lc"]), "left")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from crawlcat.config import HUB_EXTENSIONS, LIBRARY_EXTENSIONS
 from crawlcat.functions import html as H
 from crawlcat.functions import urls as U
-from crawlcat.sources.tables import spread
 
 
 def explode_anchors(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
@@ -23,7 +22,7 @@ def explode_anchors(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) ->
     Three narrow steps: explode the anchors of each page, take the raw href
     and content of each, then decode and flatten them.
     """
-    bodies = spread(pages.select(*keep, "html")).select(
+    bodies = pages.select(
         *keep, H.visible_html(F.col("html")).alias("_visible")
     )
     parts = bodies.select(*keep, F.posexplode(H.visible_anchor_parts(F.col("_visible"))).alias("pos", "a"))

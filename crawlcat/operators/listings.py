@@ -10,6 +10,24 @@ from crawlcat.functions.urls import site_root
 from crawlcat.sources.tables import usable_fetches
 
 
+# Largest listing-id set sent to every task to filter pages before parsing.
+MAX_BROADCAST_LISTINGS = 1_000_000
+
+
+def pages_of(pages: DataFrame, listing_ids: DataFrame) -> DataFrame:
+    """Pages of the given listings, filtered before their bodies are parsed.
+
+    The id set is counted first; within ``MAX_BROADCAST_LISTINGS`` it is
+    broadcast and the filter is a map-side semi join, so page bodies are
+    never shuffled.  A larger set is not applied here: callers join their
+    (much smaller) link rows with the listings after extraction anyway.
+    """
+    ids = listing_ids.select("listing_id").distinct()
+    if ids.count() <= MAX_BROADCAST_LISTINGS:
+        return pages.join(F.broadcast(ids), "listing_id", "left_semi")
+    return pages
+
+
 def normalized_category(c=None):
     """Category as matched everywhere: surrounding blanks removed, lower case."""
     return F.lower(strip_unicode(F.col("category") if c is None else c))

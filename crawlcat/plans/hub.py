@@ -24,7 +24,7 @@ from crawlcat.functions import urls as U
 from crawlcat.operators import dedup, links, listings as LS
 from crawlcat.session import materialize, scratch_path
 from crawlcat.sources import store
-from crawlcat.sources.tables import read_table, usable_fetches
+from crawlcat.sources.tables import read_pages, read_table, usable_fetches
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def valid_category(
 
 
 def _usable_anchors(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFrame:
-    pages = usable_fetches(read_table(spark, data_dir, "crawled_pages"))
+    pages = usable_fetches(read_pages(spark, data_dir))
     return links.explode_anchors(pages, keep=keep)
 
 
@@ -127,7 +127,7 @@ def hub_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def links_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hub data links per hub listing over its latest page snapshots, repeats counted."""
-    pages = read_table(spark, data_dir, "crawled_pages")
+    pages = read_pages(spark, data_dir)
     hubs = read_table(spark, data_dir, "listings").where(F.col("layout") == "hub").select("listing_id")
     anchors = links.explode_anchors(
         usable_fetches(pages), keep=("fetch_id", "listing_id", "page_url")
@@ -254,7 +254,7 @@ def hub_ingest(
         wanted = [c.strip().lower() for c in categories if c not in rejected]
         seeds = seeds.where(F.col("category").isin(wanted))
 
-    pages = usable_fetches(read_table(spark, data_dir, "crawled_pages"))
+    pages = LS.pages_of(usable_fetches(read_pages(spark, data_dir)), seeds)
     anchors = links.explode_anchors(pages, keep=("fetch_id", "listing_id", "page_url"))
     seed_links = (
         links.hub_data_links(anchors)

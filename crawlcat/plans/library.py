@@ -22,11 +22,11 @@ from crawlcat.config import MAX_EMPTY_PAGES, TEST_MODE_PAGES
 from crawlcat.functions import urls as U
 from crawlcat.operators import classify, links, listings as LS, paging, scan
 from crawlcat.session import materialize
-from crawlcat.sources.tables import read_table, usable_fetches
+from crawlcat.sources.tables import read_pages, read_table, usable_fetches
 
 
 def _pages(spark: SparkSession, data_dir: str, max_pages: int | None) -> DataFrame:
-    pages = read_table(spark, data_dir, "crawled_pages")
+    pages = read_pages(spark, data_dir)
     if max_pages is not None:
         pages = pages.where(F.col("page_no") < int(max_pages))
     return pages
@@ -44,7 +44,7 @@ def library_link_rows(
     pages = _pages(spark, data_dir, max_pages)
     lib = LS.library_listings(read_table(spark, data_dir, "listings"))
     anchors = links.explode_anchors(
-        usable_fetches(pages), keep=("fetch_id", "listing_id", "page_no")
+        LS.pages_of(usable_fetches(pages), lib), keep=("fetch_id", "listing_id", "page_no")
     )
     data = links.library_data_links(anchors).join(lib.select("listing_id", "site"), "listing_id")
     if latest_only:
@@ -78,7 +78,7 @@ def _library_usable_pages(spark: SparkSession, data_dir: str, max_pages: int | N
 
 
 def _first_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    first = read_table(spark, data_dir, "crawled_pages").where(F.col("page_no") == 0)
+    first = read_pages(spark, data_dir).where(F.col("page_no") == 0)
     return paging.first_page_counts(LS.latest_usable_pages(first))
 
 
@@ -122,7 +122,7 @@ def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest 'page=N' among anchor hrefs of each listing's usable pages."""
-    pages = usable_fetches(read_table(spark, data_dir, "crawled_pages"))
+    pages = usable_fetches(read_pages(spark, data_dir))
     anchors = links.explode_anchors(pages, keep=("listing_id",))
     nums = anchors.select(
         "listing_id",
@@ -137,7 +137,7 @@ def max_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_fetch_library_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    anchors = links.explode_anchors(usable_fetches(read_table(spark, data_dir, "crawled_pages")))
+    anchors = links.explode_anchors(usable_fetches(read_pages(spark, data_dir)))
     return links.library_data_links(anchors)
 
 
@@ -163,9 +163,9 @@ def safe_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _library_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = usable_fetches(read_table(spark, data_dir, "crawled_pages"))
+    pages = usable_fetches(read_pages(spark, data_dir))
     lib = LS.library_listings(read_table(spark, data_dir, "listings"))
-    anchors = links.explode_anchors(pages, keep=("fetch_id", "listing_id"))
+    anchors = links.explode_anchors(LS.pages_of(pages, lib), keep=("fetch_id", "listing_id"))
     return links.library_data_links(anchors).join(lib.select("listing_id", "site"), "listing_id")
 
 
@@ -175,7 +175,7 @@ def absolutize_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     The site root is taken from the listing URL of the page's listing, whatever
     its layout, so the rule can be inspected on every data link in the crawl.
     """
-    pages = usable_fetches(read_table(spark, data_dir, "crawled_pages"))
+    pages = usable_fetches(read_pages(spark, data_dir))
     sites = read_table(spark, data_dir, "listings").select(
         "listing_id", U.site_root(F.col("listing_url")).alias("site")
     )
@@ -331,7 +331,7 @@ def new_link_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable page snapshot: the latest successful fetch of every listing page."""
-    pages = read_table(spark, data_dir, "crawled_pages")
+    pages = read_pages(spark, data_dir)
     return LS.latest_usable_pages(pages).select(
         "listing_id", "page_no", "fetch_id", "page_url", "fetched_at", "html"
     )

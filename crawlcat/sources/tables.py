@@ -61,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a thinly split scan over all task slots before CPU-heavy work.
 
     A scan of a few large Parquet row groups yields fewer partitions than the
@@ -69,11 +69,21 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     would then run on a handful of cores.  Only in that case the rows are
     redistributed round-robin; a scan that is already split finely (the
     normal case on a large input) is returned unchanged, with no shuffle.
+
+    ``scan`` should be a plain table read: its partition count is then known
+    from the file splits without running anything.  Filters and column
+    pruning applied later still reach the Parquet reader, since Catalyst
+    pushes them through the repartition.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    target = min_partitions or scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= target:
+        return scan
+    return scan.repartition(target)
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled_pages table, spread over all task slots for HTML parsing."""
+    return spread(read_table(spark, data_dir, "crawled_pages"))
 
 
 def usable_fetches(pages: DataFrame) -> DataFrame:

@@ -110,3 +110,60 @@ def stop_page(pages: list[tuple[int, int]], run: int = 5):
         else:
             count = 0
     return None
+
+
+def latest_usable(pages):
+    """Latest usable fetch per (listing_id, page_no): by fetched_at, then fetch_id."""
+    best = {}
+    for p in pages:
+        if not p["fetch_ok"] or p["html"] is None:
+            continue
+        k = (p["listing_id"], p["page_no"])
+        if k not in best or (p["fetched_at"], p["fetch_id"]) > (best[k]["fetched_at"], best[k]["fetch_id"]):
+            best[k] = p
+    return best
+
+
+def taxonomy(rules):
+    """[(category, [keywords])] in category_rank order."""
+    by_cat: dict[str, tuple[int, list[str]]] = {}
+    for r in rules:
+        rank, kws = by_cat.setdefault(r["category"], (r["category_rank"], []))
+        kws.append(r["keyword"])
+    return [(c, kws) for c, (rank, kws) in sorted(by_cat.items(), key=lambda kv: (kv[1][0], kv[0]))]
+
+
+def library_discovery(listings, pages, rules, total_pages, max_empty=5):
+    """The page-by-page library crawl, as a loop: {listing_id: [(url, title, categories, file_type, page_no, pos)]}."""
+    tax = taxonomy(rules)
+    snap = latest_usable(pages)
+    out = {}
+    for lst in listings:
+        if lst["layout"] != "library":
+            continue
+        lid = lst["listing_id"]
+        site = site_of(lst["listing_url"])
+        n = total_pages.get(lid, 999)
+        seen, kept, empty = set(), [], 0
+        for page_no in range(n):
+            p = snap.get((lid, page_no))
+            if p is None:
+                continue
+            new = 0
+            for pos, (href, text) in enumerate(anchors(p["html"])):
+                if not is_data_link(href, LIB_EXT):
+                    continue
+                cats = categories(text, href, tax)
+                if not cats:
+                    continue
+                url = prefix_url(site, href)
+                if url in seen:
+                    continue
+                seen.add(url)
+                new += 1
+                kept.append((url, text, cats, file_type(href), page_no, pos))
+            empty = 0 if new else empty + 1
+            if empty >= max_empty:
+                break
+        out[lid] = kept
+    return out
