@@ -151,6 +151,33 @@ def links_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_catalog_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows whose URL no seed page links to any more.
+
+    A URL counts as linked when it is a resolved hub data link on the latest
+    usable snapshot of some page of an active seed listing.  Such rows stay in
+    the catalog (nothing is deleted); this lists them for review.  The links
+    are extracted map-side and only the narrow (fetch_id, url) rows are
+    shuffled for the latest-snapshot and anti joins.
+    """
+    listings = read_table(spark, data_dir, "listings")
+    seeds = LS.hub_seeds(listings).select("listing_id")
+    pages = read_pages(spark, data_dir)
+    anchors = links.explode_anchors(
+        LS.pages_of(usable_fetches(pages), seeds), keep=("fetch_id", "listing_id", "page_url")
+    )
+    linked = (
+        links.hub_data_links(anchors)
+        .join(seeds, "listing_id", "left_semi")
+        .join(LS.latest_fetch_keys(pages).select("fetch_id"), "fetch_id", "left_semi")
+        .select(U.resolve_rfc3986(F.col("page_url"), F.col("href")).alias("url"))
+    )
+    catalog = read_table(spark, data_dir, "catalog_entries")
+    return catalog.join(linked, "url", "left_anti").select(
+        "url", "filename", "download_date", "size_bytes"
+    )
+
+
 def url_basename(spark: SparkSession, data_dir: str) -> DataFrame:
     """File name of every distinct URL of the fetch log and the catalog."""
     urls = (

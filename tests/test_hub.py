@@ -150,3 +150,18 @@ def test_partitioned_artifacts_one_folder_per_category(spark, sf001, scratch):
     for c in cats:
         part = spark.read.parquet(os.path.join(target, f"category={c}")).count()
         assert part == sum(r.category == c for r in rows)
+
+
+def test_stale_catalog_urls_match_loop(spark, sf01):
+    listings = _rows(spark, sf01, "listings")
+    seeds = {r["listing_id"] for r in listings if r["layout"] == "hub" and r["active"]}
+    linked = set()
+    for (lid, _), p in brute.latest_usable(_rows(spark, sf01, "crawled_pages")).items():
+        if lid in seeds:
+            for href, _ in brute.anchors(p["html"]):
+                if brute.is_data_link(href, brute.HUB_EXT):
+                    linked.add(brute.resolve(p["page_url"], href))
+    want = {r["url"] for r in _rows(spark, sf01, "catalog_entries") if r["url"] not in linked}
+    got = [r.url for r in hub.stale_catalog_urls(spark, sf01).collect()]
+    assert want and len(got) == len(set(got))
+    assert set(got) == want
