@@ -9,11 +9,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned for these jobs (AQE on, UI off, UTC clock)."""
+def local_session(
+    cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session tuned for these jobs (AQE on, UI off, UTC clock).
+
+    In local mode every task runs inside the driver JVM, so its heap is the
+    whole execution memory; ``driver_memory`` only takes effect when this
+    call starts the JVM.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("crawlcat")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
