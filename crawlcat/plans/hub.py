@@ -90,8 +90,15 @@ def data_links_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.hub_data_links(_usable_anchors(spark, data_dir, ("fetch_id",)))
 
 
-def _resolved_hub_links(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFrame:
-    anchors = _usable_anchors(spark, data_dir, tuple(dict.fromkeys(("fetch_id", "page_url", *keep))))
+def _resolved_hub_links(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...], listings: DataFrame | None = None
+) -> DataFrame:
+    cols = tuple(dict.fromkeys(("fetch_id", "page_url", *keep)))
+    if listings is None:
+        anchors = _usable_anchors(spark, data_dir, cols)
+    else:
+        pages = LS.pages_of(usable_fetches(read_pages(spark, data_dir)), listings)
+        anchors = links.explode_anchors(pages, keep=cols)
     return links.hub_data_links(anchors).withColumn(
         "url", U.resolve_rfc3986(F.col("page_url"), F.col("href"))
     )
@@ -112,7 +119,7 @@ def link_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hub data links of every seed page, resolved and named, with processing order."""
     seeds = seed_listings(spark, data_dir).select("listing_id", "seed_rank", "category")
-    found = _resolved_hub_links(spark, data_dir, ("listing_id", "page_no"))
+    found = _resolved_hub_links(spark, data_dir, ("listing_id", "page_no"), seeds)
     return found.join(seeds, "listing_id").select(
         "fetch_id",
         "pos",

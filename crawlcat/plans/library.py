@@ -79,6 +79,7 @@ def _library_usable_pages(spark: SparkSession, data_dir: str, max_pages: int | N
 
 def _first_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     first = read_pages(spark, data_dir).where(F.col("page_no") == 0)
+    first = LS.pages_of(first, _library(spark, data_dir))
     return paging.first_page_counts(LS.latest_usable_pages(first))
 
 
