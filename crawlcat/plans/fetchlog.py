@@ -110,6 +110,37 @@ def duplicate_content(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: page fetches, failures (connection errors and bad statuses), empty bodies, re-crawls.
+
+    A failed fetch yields no links and does not stop a crawl, so a listing
+    that "found nothing new" may simply have failed; this separates the two.
+    Re-crawls are fetches of a (listing, page) beyond its first.  One grouped
+    aggregate (partial, map-side) per listing, plus one per (listing, page)
+    for the re-crawl count.
+    """
+    pages = read_table(spark, data_dir, "crawled_pages").select(
+        "listing_id", "page_no", "fetch_ok", "http_status", F.length("html").alias("_len")
+    )
+    per_listing = pages.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(~F.col("fetch_ok")).alias("failed"),
+        F.count_if(F.col("http_status").isNull()).alias("connection_errors"),
+        F.count_if(F.col("fetch_ok") & (F.col("_len") == 0)).alias("empty_bodies"),
+        F.countDistinct("page_no").alias("pages"),
+    )
+    return per_listing.select(
+        "listing_id",
+        F.col("fetches").cast("long"),
+        F.col("pages").cast("long"),
+        (F.col("fetches") - F.col("pages")).cast("long").alias("recrawls"),
+        F.col("failed").cast("long"),
+        F.col("connection_errors").cast("long"),
+        F.col("empty_bodies").cast("long"),
+        F.round(F.col("failed") / F.col("fetches"), 4).alias("failure_rate"),
+    )
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ---------
 
 CONTENT_CHANGES_SQL = """
@@ -132,3 +163,13 @@ WITH p AS (
 SELECT p.checksum, p.url, s.urls_sharing, p.size_bytes, p.fetches
 FROM p JOIN s USING (checksum) WHERE s.urls_sharing > 1
 """
+
+PAGE_FETCH_HEALTH_SQL = """
+SELECT listing_id, count(*) AS fetches, count(DISTINCT page_no) AS pages,
+       count(*) - count(DISTINCT page_no) AS recrawls,
+       count(*) FILTER (WHERE NOT fetch_ok) AS failed,
+       count(*) FILTER (WHERE http_status IS NULL) AS connection_errors,
+       count(*) FILTER (WHERE fetch_ok AND length(html) = 0) AS empty_bodies,
+       round(count(*) FILTER (WHERE NOT fetch_ok) / count(*), 4) AS failure_rate
+FROM crawled_pages GROUP BY listing_id
+"""
