@@ -134,21 +134,22 @@ def hub_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def links_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hub data links per hub listing over its latest page snapshots, repeats counted."""
-    pages = read_pages(spark, data_dir)
+    keys = LS.latest_fetch_keys(read_table(spark, data_dir, "crawled_pages"))
     hubs = read_table(spark, data_dir, "listings").where(F.col("layout") == "hub").select("listing_id")
     anchors = links.explode_anchors(
-        usable_fetches(pages), keep=("fetch_id", "listing_id", "page_url")
+        LS.pages_of(usable_fetches(read_pages(spark, data_dir)), hubs),
+        keep=("fetch_id", "listing_id", "page_url"),
     )
     found = (
         links.hub_data_links(anchors)
-        .join(LS.latest_fetch_keys(pages).select("fetch_id"), "fetch_id", "left_semi")
+        .join(keys.select("fetch_id"), "fetch_id", "left_semi")
         .join(hubs, "listing_id", "left_semi")
         .withColumn("url", U.resolve_rfc3986(F.col("page_url"), F.col("href")))
     )
     counts = found.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("links"), F.countDistinct("url").alias("distinct_urls")
     )
-    with_pages = LS.latest_fetch_keys(pages).join(hubs, "listing_id", "left_semi").select(
+    with_pages = keys.join(hubs, "listing_id", "left_semi").select(
         "listing_id"
     ).distinct()
     return with_pages.join(counts, "listing_id", "left").select(
@@ -169,14 +170,15 @@ def stale_catalog_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listings = read_table(spark, data_dir, "listings")
     seeds = LS.hub_seeds(listings).select("listing_id")
-    pages = read_pages(spark, data_dir)
     anchors = links.explode_anchors(
-        LS.pages_of(usable_fetches(pages), seeds), keep=("fetch_id", "listing_id", "page_url")
+        LS.pages_of(usable_fetches(read_pages(spark, data_dir)), seeds),
+        keep=("fetch_id", "listing_id", "page_url"),
     )
+    keys = LS.latest_fetch_keys(read_table(spark, data_dir, "crawled_pages"))
     linked = (
         links.hub_data_links(anchors)
         .join(seeds, "listing_id", "left_semi")
-        .join(LS.latest_fetch_keys(pages).select("fetch_id"), "fetch_id", "left_semi")
+        .join(keys.select("fetch_id"), "fetch_id", "left_semi")
         .select(U.resolve_rfc3986(F.col("page_url"), F.col("href")).alias("url"))
     )
     catalog = read_table(spark, data_dir, "catalog_entries")

@@ -25,8 +25,15 @@ from crawlcat.session import materialize
 from crawlcat.sources.tables import read_pages, read_table, usable_fetches
 
 
-def _pages(spark: SparkSession, data_dir: str, max_pages: int | None) -> DataFrame:
-    pages = read_pages(spark, data_dir)
+def _pages(
+    spark: SparkSession, data_dir: str, max_pages: int | None, *, for_parsing: bool = True
+) -> DataFrame:
+    """Page fetches, optionally limited to the first pages of each listing.
+
+    Only reads whose bodies get parsed are spread over the task slots; key
+    lookups read the plain scan and shuffle nothing extra.
+    """
+    pages = read_pages(spark, data_dir) if for_parsing else read_table(spark, data_dir, "crawled_pages")
     if max_pages is not None:
         pages = pages.where(F.col("page_no") < int(max_pages))
     return pages
@@ -48,7 +55,8 @@ def library_link_rows(
     )
     data = links.library_data_links(anchors).join(lib.select("listing_id", "site"), "listing_id")
     if latest_only:
-        data = data.join(LS.latest_fetch_keys(pages).select("fetch_id"), "fetch_id", "left_semi")
+        keys = LS.latest_fetch_keys(_pages(spark, data_dir, max_pages, for_parsing=False))
+        data = data.join(keys.select("fetch_id"), "fetch_id", "left_semi")
     rules = read_table(spark, data_dir, "keyword_rules")
     out = classify.with_categories(data, rules, ("fetch_id", "pos"))
     return out.withColumn("url", U.absolutize_prefix(F.col("site"), F.col("href"))).drop("site")
@@ -72,7 +80,7 @@ def first_seen_links(classified: DataFrame) -> DataFrame:
 
 
 def _library_usable_pages(spark: SparkSession, data_dir: str, max_pages: int | None) -> DataFrame:
-    pages = _pages(spark, data_dir, max_pages)
+    pages = _pages(spark, data_dir, max_pages, for_parsing=False)
     lib = LS.library_listings(read_table(spark, data_dir, "listings")).select("listing_id")
     return LS.latest_fetch_keys(pages).join(lib, "listing_id", "left_semi")
 

@@ -165,3 +165,19 @@ def test_stale_catalog_urls_match_loop(spark, sf01):
     got = [r.url for r in hub.stale_catalog_urls(spark, sf01).collect()]
     assert want and len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_links_per_listing_match_loop(spark, sf01):
+    hubs = {r["listing_id"] for r in _rows(spark, sf01, "listings") if r["layout"] == "hub"}
+    want: dict[int, tuple[int, set]] = {}
+    for (lid, _), p in brute.latest_usable(_rows(spark, sf01, "crawled_pages")).items():
+        if lid not in hubs:
+            continue
+        n, urls = want.setdefault(lid, (0, set()))
+        for href, _ in brute.anchors(p["html"]):
+            if brute.is_data_link(href, brute.HUB_EXT):
+                n += 1
+                urls.add(brute.resolve(p["page_url"], href))
+        want[lid] = (n, urls)
+    got = {r.listing_id: (r.links, r.distinct_urls) for r in hub.links_per_listing(spark, sf01).collect()}
+    assert got == {lid: (n, len(urls)) for lid, (n, urls) in want.items()}
