@@ -61,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(scan: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
     """Spread a thinly split scan over all task slots before CPU-heavy work.
 
     A scan of a few large Parquet row groups yields fewer partitions than the
@@ -69,6 +69,7 @@ def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
     would then run on a handful of cores.  Only in that case the rows are
     redistributed round-robin; a scan that is already split finely (the
     normal case on a large input) is returned unchanged, with no shuffle.
+    With ``key`` (a unique column) rows are hash-distributed on it instead.
 
     ``scan`` should be a plain table read: its partition count is then known
     from the file splits without running anything.  Filters and column
@@ -78,12 +79,17 @@ def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= target:
         return scan
+    if key is not None:
+        # Hashing a unique key balances the rows and is deterministic, so a
+        # task retried after a lost executor gets the same rows without the
+        # extra sort a round-robin repartition needs for that.
+        return scan.repartition(target, F.col(key))
     return scan.repartition(target)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled_pages table, spread over all task slots for HTML parsing."""
-    return spread(read_table(spark, data_dir, "crawled_pages"))
+    return spread(read_table(spark, data_dir, "crawled_pages"), key="fetch_id")
 
 
 def usable_fetches(pages: DataFrame) -> DataFrame:
