@@ -12,16 +12,17 @@ from __future__ import annotations
 import hashlib
 import os
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from crawlcat.llm.rows import documents, schema_of, to_batch
 
@@ -129,8 +130,8 @@ def build_tokenizer(model: Model) -> Tokenizer:
     if model.dummy_prefix:
         rules.append(normalizers.Prepend(MARK))
     tokenizer.normalizer = normalizers.Sequence([*rules, normalizers.Replace(" ", MARK)])
-    spaces = decoders.Metaspace(MARK, "first" if model.dummy_prefix else "never")
-    tokenizer.decoder = decoders.Sequence([decoders.ByteFallback(), spaces])
+    steps = [decoders.ByteFallback(), decoders.Replace(MARK, " "), decoders.Fuse()]
+    tokenizer.decoder = decoders.Sequence([*steps, decoders.Strip(" ", int(model.dummy_prefix), 0)])
     return tokenizer
 
 
@@ -141,10 +142,12 @@ class Codec:
     those of its words in a row.  Each new word is then encoded once, checked
     against the SentencePiece library, and kept for later texts, up to
     ``keep`` words.  Texts with spaces in a row, and models with pieces over
-    several words, are encoded whole.
+    several words, are encoded whole.  Batches are encoded on ``threads`` threads,
+    a setting that holds for the process from its first batch on.
     """
 
-    def __init__(self, data: bytes, keep: int = 400_000):
+    def __init__(self, data: bytes, keep: int = 500_000, threads: int = 2):
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = Model.parse(data)
         self.tokenizer = build_tokenizer(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=data)
@@ -152,23 +155,47 @@ class Codec:
             MARK in piece.lstrip(MARK) for piece, _, _ in model.pieces
         )
         self.plain = not model.char_map and not model.squeeze_spaces
+        self.strip = int(model.dummy_prefix)
+        self.joined = Tokenizer(self.tokenizer.model)  # for normalised words in a row
+        self.joined.pre_tokenizer = pre_tokenizers.Metaspace(MARK, "never", split=True)
+        self.begins = np.array([piece.startswith(MARK) for piece, _, _ in model.pieces])
+        self.bytes = [
+            bytes([int(piece[3:-1], 16)]) if kind == BYTE
+            else piece.replace(MARK, " ").encode() if kind in (NORMAL, USER_DEFINED)
+            else None
+            for piece, _, kind in model.pieces
+        ]
         self.keep = keep
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.differing = 0
 
-    def _checked(self, texts: list[str]) -> list[list[int]]:
-        """Ids from the tokenizers library; the other library's where the two differ."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _checked(self, texts: list[str], marked: list[str] | None = None) -> list[list[int]]:
+        """Ids from the tokenizers library; the SentencePiece library's where the two differ."""
+        encode = self.joined.encode_batch_fast if marked else self.tokenizer.encode_batch_fast
+        found = [e.ids for e in encode(marked or texts, add_special_tokens=False)]
         expected = self.library.encode(texts, num_threads=1)
         self.differing += sum(a != b for a, b in zip(found, expected))
-        return expected if found != expected else found
+        return expected
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, a thousand to a text; a piece that opens with the marker opens a word."""
+        groups = [words[at : at + 1000] for at in range(0, len(words), 1000)]
+        encoded = self._checked([" ".join(g) for g in groups], [MARK + MARK.join(g) for g in groups])
+        for group, ids in zip(groups, encoded):
+            flat = np.array(ids, np.int32)
+            starts = np.flatnonzero(self.begins[flat])
+            if len(starts) != len(group):
+                raise ValueError("the model joins words, so they can't be encoded one by one")
+            ends, data = [*(4 * starts[1:]).tolist(), 4 * len(flat)], flat.tobytes()
+            self.words.update(zip(group, map(data.__getitem__, map(slice, (4 * starts).tolist(), ends))))
 
     def _normalised(self, text: str) -> str:
         if self.plain:
             return MARK + text.replace(" ", MARK)
         return self.tokenizer.normalizer.normalize_str(text)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's ids, as 32-bit integers."""
         if len(self.words) > self.keep:
             self.words.clear()
         split: list[list[str] | None] = []
@@ -180,17 +207,31 @@ class Codec:
             else:
                 split.append(None)
                 whole.append(text)
-        new = list({w for words in split if words for w in words if w not in self.words})
-        self.words.update(zip(new, self._checked(new)))
-        self.words[""] = self.library.piece_to_id([MARK])  # a space at the end of a text
-        rest = iter(self._checked(whole))
-        return [
-            next(rest) if words is None else list(chain.from_iterable(map(self.words.__getitem__, words)))
-            for words in split
-        ]
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids)
+        # An empty word is a space at the end of a text: the bare marker.
+        self.words[""] = np.int32(self.library.piece_to_id(MARK)).tobytes()
+        self._learn(list({w for words in split if words for w in words}.difference(self.words)))
+        rest = (np.array(ids, np.int32).tobytes() for ids in self._checked(whole))
+        ids_of = self.words.__getitem__
+        joined = (next(rest) if words is None else b"".join(map(ids_of, words)) for words in split)
+        return [np.frombuffer(ids, np.int32) for ids in joined]
+
+    def decode(self, batch: list[Sequence[int]]) -> list[str]:
+        """Join the pieces' bytes; other ids are left to the SentencePiece library."""
+        texts = []
+        for ids in batch:
+            ids = ids.tolist() if isinstance(ids, np.ndarray) else ids
+            try:
+                text = b"".join(map(self.bytes.__getitem__, ids)).decode()
+                texts.append(text[self.strip :] if text.startswith(" ") else text)
+            except (TypeError, UnicodeDecodeError):
+                texts.append(self.library.decode(ids))
+        return texts
+
+
+@lru_cache(maxsize=1)
+def codec_for(model: bytes) -> Codec:
+    """One codec for each Python worker, so later tasks find its words."""
+    return Codec(model)
 
 
 def _map_batches(df: DataFrame, schema: str, model: bytes, each: Callable[[Codec, list, list], list]) -> DataFrame:
@@ -199,7 +240,7 @@ def _map_batches(df: DataFrame, schema: str, model: bytes, each: Callable[[Codec
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = codec_for(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -242,7 +283,7 @@ def read_model(path: str | None = None) -> bytes:
 def document_tokens(spark: SparkSession, data_dir: str, model: bytes | None = None) -> DataFrame:
     """Every document encoded and decoded again.
 
-    ``n_tokens`` and ``ids_sha256`` (of the ids as decimal text, space-joined)
+    ``n_tokens`` and ``ids_sha256`` (of the ids as little-endian 32-bit integers)
     describe the encoding; ``round_trip`` is true where decoding gives the text back.
     A null text has no tokens and comes back as empty.
     """
@@ -250,7 +291,7 @@ def document_tokens(spark: SparkSession, data_dir: str, model: bytes | None = No
     def each(codec: Codec, keys: list, texts: list) -> list[tuple]:
         texts = [t or "" for t in texts]
         encoded = codec.encode(texts)
-        digests = (hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() for ids in encoded)
+        digests = (hashlib.sha256(ids.astype("<i4")).hexdigest() for ids in encoded)
         same = (a == b for a, b in zip(texts, codec.decode(encoded)))
         return list(zip(keys, map(len, encoded), digests, same))
 
