@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crawlcat.session import scratch_path
 from crawlcat.sources.tables import read_table, spread
 
 
@@ -57,3 +58,15 @@ def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
         [pa.array(values, type=field.type) for values, field in zip(columns, schema)],
         schema=schema,
     )
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Later plans then start from files: nothing is computed twice, sizes are known
+    to the optimizer, and joins may split skewed keys, which they can't where rows
+    still stand in an earlier aggregate's partitions.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
