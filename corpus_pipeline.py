@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlcat.llm import decontamination, language, pieces, pii
+from crawlcat.llm import decontamination, language, pieces, pii, simhash
 from crawlcat.session import scratch_path
 from crawlcat.sources.tables import read_table
 
@@ -19,6 +19,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return language.keep_known_languages(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return simhash.keep_one_of_each(docs)
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts."""
     return decontamination.remove_passages(docs, read_table(spark, data_dir, "benchmark"))
@@ -36,6 +41,7 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", known_languages),
+    ("near_copies", without_near_copies),
     ("benchmarks", without_benchmarks),
     ("personal_data", without_personal_data),
     ("tokens", tokens),
