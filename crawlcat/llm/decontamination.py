@@ -29,7 +29,7 @@ WINDOW = 10
 #: Benchmark text, in characters, that goes to the tasks at a time.
 BLOCK_CHARS = 16_000_000
 #: Document text, in bytes, in one index (a longer document gets its own).
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 
 # ASCII letters lower-cased; every other ASCII character but digits separates words.
 _FOLD = bytes(
@@ -205,7 +205,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", windo
     ``n_words`` counts the document's words, ``spans`` are the word ranges (end
     exclusive) inside occurrences of ``window`` benchmark words in a row, and
     ``items`` are the ids, as sorted text, of the items they come from.  An
-    item of fewer words counts whole.  Columns of these names are replaced.
+    item of fewer words counts whole.  ``cuts`` are the spans as character ranges.
+    Columns of these names are replaced.
     Null and empty texts have no words; a null item id hits words but isn't listed.
 
     The benchmark reaches the tasks in blocks of about BLOCK_CHARS characters.
@@ -215,7 +216,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", windo
     benchmark = benchmark.select(F.col("item_id").cast("string"), "text")
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
-    df = df.drop("n_words", "spans", "items")
+    df = df.drop("n_words", "spans", "cuts", "items")
     for block in range(blocks):
         mine = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
         phrases = Phrases.of([tuple(r) for r in benchmark.where(mine).collect()], window)
@@ -225,22 +226,25 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", windo
 
 def _search_documents(df: DataFrame, phrases: Phrases, text: str) -> DataFrame:
     spark = df.sparkSession
-    found = schema_of(spark, "n_words long, spans array<struct<start: int, end: int>>, items array<string>")
+    ranges = "array<struct<start: int, end: int>>"
+    found = schema_of(spark, f"n_words long, spans {ranges}, cuts {ranges}, items array<string>")
     again = "n_words" in df.columns
     fields = df.schema if again else type(df.schema)(df.schema.fields + found.fields)
     arrow, added = to_arrow_schema(fields), to_arrow_schema(found)
     shared = spark.sparkContext.broadcast(phrases)
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = search_shard(batch.column(text).to_pylist(), shared.value)
+        texts = batch.column(text).to_pylist()
+        rows = search_shard(texts, shared.value)
         if again:
             old = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
             rows = [
                 (n, _merged(s + [(x["start"], x["end"]) for x in spans]), sorted({*i, *items}))
                 for (n, s, i), (spans, items) in zip(rows, old)
             ]
-        rows = [(n, [{"start": a, "end": b} for a, b in s], i) for n, s, i in rows]
-        columns = batch.columns[: len(arrow) - 3] + to_batch(rows, added).columns
+        named = lambda spans: [{"start": a, "end": b} for a, b in spans]
+        rows = [(n, named(s), named(character_ranges(t, s)), i) for t, (n, s, i) in zip(texts, rows)]
+        columns = batch.columns[: len(arrow) - len(added)] + to_batch(rows, added).columns
         return pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,29 +261,29 @@ def _search_documents(df: DataFrame, phrases: Phrases, text: str) -> DataFrame:
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
 
-def cut_passages(text: str | None, spans: list) -> str | None:
-    """The text without the given word ranges and the separators inside them."""
+def character_ranges(text: str | None, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Word ranges of a text as character ranges, from the first word's start to the last one's end."""
     if not spans:
-        return text
+        return []
     at = [m.span() for m in _WORD.finditer(text)]
-    pieces, done = [], 0
-    for span in spans:
-        pieces.append(text[done : at[span["start"]][0]])
-        done = at[span["end"] - 1][1]
-    return "".join(pieces) + text[done:]
+    return [(at[a][0], at[b - 1][1]) for a, b in spans]
 
 
 def remove_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The same documents without their benchmark passages; ``n_chars`` is brought up to date."""
     names = documents.columns
-    cut = F.udf(lambda text, spans: cut_passages(text, spans), "string")
-    found = find_passages(documents.select(*names, F.col("text").alias("__text")), benchmark, "__text")
-    text = F.when(F.size("spans") > 0, cut("__text", "spans")).otherwise(F.col("text"))
-    out = found.withColumn("text", text)
-    if "n_chars" in names:
-        size = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        out = out.withColumn("n_chars", size.cast(documents.schema["n_chars"].dataType))
-    return out.select(*names)
+    found = find_passages(documents.withColumnsRenamed({n: f"__{n}" for n in names}), benchmark, "__text")
+    whole, hit = F.col("__text"), F.size("cuts") > 0
+    starts = F.concat(F.array(F.lit(0)), F.transform("cuts", lambda c: c["end"]))
+    ends = F.concat(F.transform("cuts", lambda c: c["start"]), F.array(F.length(whole)))
+    kept = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a)), "")
+    changed = {"text": kept, "n_chars": F.length(kept)}
+    return found.select(
+        *[
+            (F.when(hit, changed[n].cast(documents.schema[n].dataType)).otherwise(old) if n in changed else old).alias(n)
+            for n, old in ((n, F.col(f"__{n}")) for n in names)
+        ]
+    )
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from crawlcat.llm.rows import documents, schema_of, to_batch
+from crawlcat.llm.rows import documents, schema_of, slices, to_batch
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -146,7 +146,7 @@ class Codec:
     a setting that holds for the process from its first batch on.
     """
 
-    def __init__(self, data: bytes, keep: int = 500_000, threads: int = 2):
+    def __init__(self, data: bytes, keep: int = 150_000, threads: int = 2):
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = Model.parse(data)
         self.tokenizer = build_tokenizer(model)
@@ -242,8 +242,7 @@ def _map_batches(df: DataFrame, schema: str, model: bytes, each: Callable[[Codec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in slices(batch):
                 yield to_batch(each(codec, *(c.to_pylist() for c in part.columns)), arrow)
 
     return df.mapInArrow(run, fields)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlcat.llm.rows import documents, map_rows, stored
+from crawlcat.llm.rows import documents, map_rows, slices, stored
 
 #: Bytes in a string that counts as repeated.
 LENGTH = 100
@@ -180,7 +180,7 @@ def repeated_ranges(df: DataFrame, length: int = LENGTH) -> DataFrame:
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc", "minimiser", "content", "start", "strings", "twice"]
         for batch in batches:
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, text in (row for part in slices(batch) for row in zip(*(c.to_pylist() for c in part.columns))):
                 runs = contents((text or "").encode("utf-8", "surrogatepass"), length)
                 if len(runs[0]) and doc is not None:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(runs[0]), doc), *runs)], names)

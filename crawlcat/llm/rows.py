@@ -40,17 +40,23 @@ def map_rows(
         each = start()
         out: list[tuple] = []
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                out.extend(each(*row))
-                if len(out) >= 1000:
-                    yield to_batch(out, arrow)
-                    out = []
+            for part in slices(batch):
+                for row in zip(*(column.to_pylist() for column in part.columns)):
+                    out.extend(each(*row))
+                    if len(out) >= 1000:
+                        yield to_batch(out, arrow)
+                        out = []
         if out:
             yield to_batch(out, arrow)
 
     return df.mapInArrow(run, fields)
 
 
+def slices(batch: pa.RecordBatch, rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """A batch in small pieces, so few of its texts are Python objects at a time."""
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Row tuples as one Arrow batch."""
     columns = zip(*rows) if rows else [()] * len(schema)
