@@ -16,34 +16,26 @@ dirty, so the rules follow what a forgiving HTML parser does:
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The rest of an open tag after its name.  A quote opens a value only right after
+# '='; elsewhere, as in ``title=it's``, it is an ordinary character.  Possessive
+# parts take long values in one step, so tags of any length fit the regex stack.
+_REST = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+|["'])*+"""
+
 # Comments and script/style elements, removed before anything else.  An
 # unterminated comment or script runs to the end of the document.
-HIDDEN_RE = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
+HIDDEN_RE = rf"(?is)<!--.*?(?:-->|$)|<(script|style)\b{_REST}>.*?(?:</\1\s*>|$)"
 
 # One anchor open tag (group 1: its attributes) and, by look-ahead, its
-# content up to the next closing tag (group 2).  The look-ahead consumes
-# nothing, so an anchor nested in another one is still found.
-ANCHOR_RE = r"(?is)<a(\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?>(?=(.*?)(?:</a\s*>|$))"
-
-# Attribute text of an open tag is a sequence of whitespace-separated
-# attributes: a name, optionally '=' and a double-, single- or unquoted value.
-_ATTR = r"""\s+[^\s"'>/=]+(?:\s*=+\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
-
+# content up to the next anchor tag, open or closing (group 2).
+ANCHOR_RE = rf"(?is)<a(\s{_REST})?>(?=(.*?)(?:</a\s*>|<a[\s>]|$))"
 
-def _attr_re(name: str) -> str:
-    """Pattern finding the *last* attribute ``name``; group 1 holds it whole.
-
-    The greedy prefix skips whole attributes, so a name inside another
-    attribute's value never matches.  Group 1 is ``name`` with its ``=value``
-    part if any, so it is non-empty exactly when the attribute is present.
-    """
-    return (
-        rf"(?is)^(?:{_ATTR})*\s+({name}(?![^\s/>=])"
-        r"""(?:\s*=+\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?)"""
-    )
+# One attribute of an open tag: a name, optionally '=' and a double-, single- or unquoted value.
+ATTRIBUTE_RE = r"""[^\s"'>/=]++(?:\s*+=++\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
 
 # Name and '=' in front of an attribute's value, removed to leave the value
@@ -53,7 +45,9 @@ _ATTR_HEAD_RE = r"(?s)^[^\s=]+\s*(?:=+\s*)?"
 
 def attribute_source(attrs: Column, name: str) -> Column:
     """The whole last attribute ``name`` (``name="v"``) of an open tag, '' when absent."""
-    return F.regexp_extract(F.coalesce(attrs, F.lit("")), _attr_re(name), 1)
+    every = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE_RE), F.lit(0))
+    named = F.filter(every, lambda a: a.rlike(rf"(?i)^{name}(?![^\s=])"))
+    return F.coalesce(F.try_element_at(named, F.lit(-1)), F.lit(""))
 
 
 def attribute_value(source: Column) -> Column:
@@ -69,21 +63,14 @@ def attribute_value(source: Column) -> Column:
 
 
 # A tag inside anchor content; anything else between tags is text.
-TAG_RE = r"<[a-zA-Z/!?][^>]*>"
-
-# Numeric character references, decimal or hex.
-NUMERIC_REF_RE = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
-
-# Named references decoded natively, in the order applied; '&amp;' goes last
-# so that '&amp;lt;' decodes once, to '&lt;'.
-NAMED_REFS = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-)
+TAG_RE = rf"<[a-zA-Z/!?]{_REST}>"
+
+# A character reference, or a stretch of text without one.
+REFERENCE_RE = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z][a-zA-Z0-9]*+);?+|&|[^&]++"
+
+# Every named reference of HTML with its characters, as one constant that Spark
+# turns into a map when it plans the query.
+_NAMED = "\x01".join(f"&{name}\x02{chars}" for name, chars in html5.items())
 
 # Python-style strip: leading and trailing Unicode white space.
 STRIP_RE = r"(?U)^\s+|\s+$"
@@ -94,25 +81,34 @@ def strip_unicode(c: Column) -> Column:
     return F.regexp_replace(c, F.lit(STRIP_RE), F.lit(""))
 
 
+def _numeric_reference(ref: Column) -> Column:
+    """The character of a reference like ``&#233;`` or ``&#xE9;``; U+FFFD for numbers that are none."""
+    digits = F.regexp_extract(ref, "([0-9a-fA-F]+);?$", 1)
+    base = F.when(F.lower(F.substring(ref, 3, 1)) == "x", 16).otherwise(10)
+    short = F.length(F.regexp_replace(digits, "^0+", "")) <= 8
+    code = F.when(short, F.when(base == 16, F.conv(digits, 16, 10)).otherwise(digits).cast("long"))
+    known = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(known, char).otherwise("\ufffd")
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode HTML character references (numeric and the common named ones).
+    """Decode HTML character references, each once, in one pass from left to right.
 
-    Code points are turned into characters by decoding their 4-byte
-    big-endian form as UTF-32, all inside the JVM.  Strings without '&' are
-    passed through untouched.
+    Unknown names stay as they are.  Strings without '&' are passed through untouched.
     """
-
-    def numeric(acc: Column, ref: Column) -> Column:
-        hex_digits = F.when(F.lower(ref).startswith("x"), F.substring(ref, 2, 64)).otherwise(
-            F.conv(ref, 10, 16)
+    named = F.str_to_map(F.lit(_NAMED), F.lit("\x01"), F.lit("\x02"))
+
+    def decoded(part: Column) -> Column:
+        return (
+            F.when(~part.startswith("&"), part)
+            .when(part == "&amp;", "&")
+            .when(part.startswith("&#"), F.when(F.length(part) > 2, _numeric_reference(part)).otherwise(part))
+            .otherwise(F.coalesce(F.try_element_at(named, part), part))
         )
-        char = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
-        return F.replace(acc, F.concat(F.lit("&#"), ref, F.lit(";")), char)
 
-    decoded = F.aggregate(F.regexp_extract_all(c, F.lit(NUMERIC_REF_RE), 1), c, numeric)
-    for ref, char in NAMED_REFS:
-        decoded = F.replace(decoded, F.lit(ref), F.lit(char))
-    return F.when(F.instr(c, "&") > 0, decoded).otherwise(c)
+    parts = F.regexp_extract_all(c, F.lit(REFERENCE_RE), F.lit(0))
+    return F.when(F.instr(c, "&") > 0, F.array_join(F.transform(parts, decoded), "")).otherwise(c)
 
 
 def visible_html(html: Column) -> Column:
@@ -164,12 +160,9 @@ def visible_anchor_parts(visible: Column) -> Column:
 def first_element(html: Column, tag: str, class_token: str) -> Column:
     """Content of the first ``<tag>`` element whose class has ``class_token``.
 
-    Null when there is none.  The element ends at the first closing tag of
-    the same name (nesting of the same tag is not tracked).
+    Null when there is none.  Elements of the same tag inside it are part of it.
     """
-    pattern = (
-        rf"(?is)<{tag}(\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?>(?=(.*?)(?:</{tag}\s*>|$))"
-    )
+    pattern = rf"(?is)<{tag}(\s{_REST})?>(?=(.*))"
     attrs = F.regexp_extract_all(html, F.lit(pattern), 1)
     inner = F.regexp_extract_all(html, F.lit(pattern), 2)
     pairs = F.arrays_zip(attrs.alias("attrs"), inner.alias("inner"))
@@ -180,7 +173,16 @@ def first_element(html: Column, tag: str, class_token: str) -> Column:
             class_token,
         ),
     )
-    return F.when(F.size(hits) > 0, F.try_element_at(hits, F.lit(1))["inner"])
+    # Pieces between closing tags belong to the element until it has as many closing as open tags.
+    begin = F.struct(F.lit(1).alias("depth"), F.lit("").alias("text"))
+
+    def extend(state: Column, piece: Column) -> Column:
+        depth = state["depth"] - 1 + F.regexp_count(piece, F.lit(rf"(?i)<{tag}[\s>]"))
+        longer = F.struct(depth.alias("depth"), F.concat(state["text"], piece).alias("text"))
+        return F.when(state["depth"] > 0, longer).otherwise(state)
+
+    rest = F.split(F.try_element_at(hits, F.lit(1))["inner"], rf"(?i)</{tag}\s*>")
+    return F.when(F.size(hits) > 0, F.aggregate(rest, begin, extend)["text"])
 
 
 def text_nodes(html: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlcat.config import FALLBACK_PAGES, ITEMS_PER_PAGE, MAX_EMPTY_PAGES
 from crawlcat.functions import html as H
+from crawlcat.functions.text import ascii_digits
 from crawlcat.operators import scan
 
 # A text node announcing an item count, as in 'Showing 1 - 10 of 1667'.
@@ -17,9 +18,9 @@ PAGE_PARAM_RE = r"page=(\d+)"
 
 def item_count(html) -> F.Column:
     """Items announced by the first text node matching the item-count pattern."""
-    nodes = H.text_nodes(html)
+    nodes = F.transform(H.text_nodes(html), H.decode_entities)
     node = F.get(F.filter(nodes, lambda t: t.rlike(ITEM_COUNT_RE)), 0)
-    return F.regexp_extract(node, ITEM_TOTAL_RE, 1).try_cast("bigint")
+    return ascii_digits(F.regexp_extract(node, ITEM_TOTAL_RE, 1)).try_cast("bigint")
 
 
 def pages_for_items(items) -> F.Column:
@@ -69,7 +70,7 @@ def total_pages(
 
 def page_frontier(listings: DataFrame, totals: DataFrame) -> DataFrame:
     """(listing_id, page_no, page_url) for page 0..pages-1 of every listing."""
-    t = listings.select("listing_id", "listing_url").join(totals, "listing_id")
+    t = listings.select("listing_id", "listing_url").join(totals.where(F.col("pages") > 0), "listing_id")
     pages = t.select(
         "listing_id",
         "listing_url",

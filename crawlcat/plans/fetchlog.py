@@ -141,6 +141,41 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl run: page fetches, re-crawls, failures and empty bodies.
+
+    Tells a run that found nothing new from one whose fetches failed.  Runs are the
+    logged ones and those that a fetch is tied to; fetches tied to no run are left out.
+    A logged run without fetches has zero counts and no failure rate.
+    """
+    runs = read_table(spark, data_dir, "run_log").groupBy("run_id").agg(F.max("listing_id").alias("listing_id"))
+    made = read_table(spark, data_dir, "page_runs").where(F.col("run_id").isNotNull())
+    empty = F.coalesce(F.length("html"), F.lit(0)) == 0
+    pages = read_table(spark, data_dir, "crawled_pages").select(
+        "fetch_id", F.struct("listing_id", "page_no").alias("page"), "fetch_ok", "http_status", empty.alias("empty")
+    )
+    failed = ~F.col("fetch_ok")
+    counts = made.join(pages, "fetch_id").groupBy("run_id").agg(
+        F.count("*").alias("fetches"),
+        F.countDistinct("page").alias("pages"),
+        F.count_if(failed).alias("failures"),
+        F.count_if(failed & F.col("http_status").isNull()).alias("connection_errors"),
+        F.count_if(F.col("fetch_ok") & F.col("empty")).alias("empty_bodies"),
+    )
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return runs.join(counts, "run_id", "full").select(
+        "run_id",
+        "listing_id",
+        number("fetches"),
+        number("pages"),
+        (F.coalesce(F.col("fetches") - F.col("pages"), F.lit(0))).cast("long").alias("recrawls"),
+        number("failures"),
+        number("connection_errors"),
+        number("empty_bodies"),
+        (F.col("failures") / F.col("fetches")).alias("failure_rate"),
+    )
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ---------
 
 CONTENT_CHANGES_SQL = """
@@ -173,3 +208,18 @@ SELECT listing_id, count(*) AS fetches, count(DISTINCT page_no) AS pages,
        round(count(*) FILTER (WHERE NOT fetch_ok) / count(*), 4) AS failure_rate
 FROM crawled_pages GROUP BY listing_id
 """
+
+RUN_FETCH_HEALTH_SQL = """
+WITH c AS (
+  SELECT r.run_id, count(*) AS fetches, count(DISTINCT (p.listing_id, p.page_no)) AS pages,
+         count(*) FILTER (WHERE NOT fetch_ok) AS failures,
+         count(*) FILTER (WHERE NOT fetch_ok AND http_status IS NULL) AS connection_errors,
+         count(*) FILTER (WHERE fetch_ok AND coalesce(html, '') = '') AS empty_bodies
+  FROM page_runs r JOIN crawled_pages p USING (fetch_id) WHERE r.run_id IS NOT NULL GROUP BY r.run_id
+), l AS (SELECT DISTINCT run_id, listing_id FROM run_log)
+SELECT run_id, listing_id, coalesce(fetches, 0) AS fetches, coalesce(pages, 0) AS pages,
+       coalesce(fetches - pages, 0) AS recrawls, coalesce(failures, 0) AS failures,
+       coalesce(connection_errors, 0) AS connection_errors, coalesce(empty_bodies, 0) AS empty_bodies,
+       failures / fetches AS failure_rate
+FROM l FULL JOIN c USING (run_id)
+"""

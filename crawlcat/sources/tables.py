@@ -21,6 +21,7 @@ TABLES = (
     "stored_files",
     "manifest_docs",
     "run_log",
+    "page_runs",
 )
 
 CRAWLED_PAGES_SCHEMA = T.StructType(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crawlcat.functions import urls as U
 from crawlcat.operators import dedup, links
+from crawlcat.plans.hub import CATALOG_COLUMNS
 from crawlcat.session import scratch_path
 from crawlcat.sources import store
 from crawlcat.sources.tables import CRAWLED_PAGES_SCHEMA, FETCHED_FILES_SCHEMA
@@ -81,8 +82,7 @@ def catalog_upsert_stream(
     nothing.  Returns every accepted row of all batches.
     """
     if store.latest_version(spark, store_root, "catalog") is None:
-        store.publish(catalog.select("url", "checksum", "size_bytes", "ordinal", "filename"),
-                      store_root, "catalog", 1)
+        store.publish(catalog.select(*CATALOG_COLUMNS), store_root, "catalog", 1)
         store.publish(index.select("checksum", "url"), store_root, "checksum_index", 1)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -100,6 +100,7 @@ def catalog_upsert_stream(
             "size_bytes",
             F.col("fetch_seq").alias("ordinal"),
             U.basename(F.col("url")).alias("filename"),
+            F.col("fetched_at").alias("download_date"),
         )
         accepted = accepted.checkpoint()
         store.publish(current.unionByName(accepted), store_root, "catalog", version)
@@ -120,7 +121,7 @@ def catalog_upsert_stream(
         return spark.createDataFrame(
             [], "url string, checksum string, size_bytes bigint, ordinal bigint, filename string"
         )
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*paths).drop("download_date")
 
 
 # -- registered jobs over a data folder ------------------------------------------

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from crawlcat.plans import hub
+from crawlcat.sources import store
 from crawlcat.sources.tables import FETCHED_FILES_SCHEMA, read_table
 from crawlcat.streaming import incremental
 
@@ -63,3 +64,7 @@ def test_catalog_stream_in_batches_equals_one_pass(spark, sf001, scratch):
     assert {r.ordinal for r in rows} == want
     assert len({r.url for r in rows}) == len(rows)
     assert spark.read.schema(FETCHED_FILES_SCHEMA).parquet(source).count() == fetched.count()
+    root = os.path.join(scratch, "store")
+    catalog = store.read_version(spark, root, "catalog", store.latest_version(spark, root, "catalog"))
+    assert set(hub.CATALOG_COLUMNS) <= set(catalog.columns)  # a hub run can go on from it
+    assert catalog.where(F.col("ordinal").isin(sorted(want)) & F.col("download_date").isNull()).count() == 0
