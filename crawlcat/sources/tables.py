@@ -22,6 +22,7 @@ TABLES = (
     "manifest_docs",
     "run_log",
     "page_runs",
+    "data_files",
 )
 
 CRAWLED_PAGES_SCHEMA = T.StructType(
