@@ -14,21 +14,34 @@ from pyspark.sql import functions as F
 from crawlcat.config import HUB_EXTENSIONS, LIBRARY_EXTENSIONS
 from crawlcat.functions import html as H
 from crawlcat.functions import urls as U
+from crawlcat.session import materialize
+from crawlcat.sources.tables import usable_fetches
 
 
-def explode_anchors(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
+#: Position of the row that stands for the page itself.
+PAGE_ROW = -1
+
+
+def explode_anchors(
+    pages: DataFrame, keep: tuple[str, ...] = ("fetch_id",), page_rows: bool = False
+) -> DataFrame:
     """One row per hyperlink: ``keep`` columns + pos (0-based), href, text.
 
+    With ``page_rows`` each page also gives one row at ``PAGE_ROW`` without href and text.
+
     Three narrow steps: explode the anchors of each page, take the raw href
     and content of each, then decode and flatten them.
     """
     bodies = pages.select(
         *keep, H.visible_html(F.col("html")).alias("_visible")
     )
-    parts = bodies.select(*keep, F.posexplode(H.visible_anchor_parts(F.col("_visible"))).alias("pos", "a"))
+    anchors = H.visible_anchor_parts(F.col("_visible"))
+    if page_rows:
+        anchors = F.concat(F.array(F.lit(None).cast("struct<href_source: string, inner: string>")), anchors)
+    parts = bodies.select(*keep, F.posexplode(anchors).alias("pos", "a"))
     raw = parts.select(
         *keep,
-        F.col("pos").cast("int").alias("pos"),
+        (F.col("pos") + (PAGE_ROW if page_rows else 0)).cast("int").alias("pos"),
         H.attribute_value(F.col("a.href_source")).alias("_href"),
         F.col("a.inner").alias("_inner"),
     )
@@ -50,6 +63,23 @@ def library_data_links(anchors: DataFrame) -> DataFrame:
     return anchors.where(U.has_any_extension(F.col("href"), LIBRARY_EXTENSIONS))
 
 
+def latest_links(pages: DataFrame, extensions: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data links of every page's latest usable fetch, and one ``PAGE_ROW`` per page.
+
+    Columns: fetch_id, listing_id, page_no, ``keep``, pos, href, text.  The page
+    bodies are read once: links and page keys are stored together, and the
+    latest fetches are chosen from the stored keys.
+    """
+    keep = ("fetch_id", "listing_id", "page_no", *keep)
+    rows = explode_anchors(usable_fetches(pages), (*keep, "fetched_at"), page_rows=True)
+    is_page = F.col("pos") == PAGE_ROW
+    stored = materialize(rows.where(is_page | U.has_any_extension(F.col("href"), extensions)))
+    latest = stored.where(is_page).groupBy("listing_id", "page_no").agg(
+        F.max(F.struct("fetched_at", "fetch_id")).alias("latest")
+    )
+    return stored.join(latest.select("latest.fetch_id"), "fetch_id", "left_semi").drop("fetched_at")
+
+
 def link_name(text, url):
     """Display name: the anchor text when non-empty, else the URL's basename."""
     return F.coalesce(F.nullif(text, F.lit("")), U.basename(url))

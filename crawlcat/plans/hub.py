@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlcat.config import DEFAULT_AS_OF
+from crawlcat.config import DEFAULT_AS_OF, HUB_EXTENSIONS
 from crawlcat.functions import urls as U
 from crawlcat.operators import dedup, links, listings as LS
 from crawlcat.session import materialize, scratch_path
@@ -134,28 +134,26 @@ def hub_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def links_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hub data links per hub listing over its latest page snapshots, repeats counted."""
-    keys = LS.latest_fetch_keys(read_table(spark, data_dir, "crawled_pages"))
     hubs = read_table(spark, data_dir, "listings").where(F.col("layout") == "hub").select("listing_id")
-    anchors = links.explode_anchors(
-        LS.pages_of(usable_fetches(read_pages(spark, data_dir)), hubs),
-        keep=("fetch_id", "listing_id", "page_url"),
+    # Rows that stand for a page have no url, so they keep a listing without counting.
+    per_url = latest_hub_links(spark, data_dir, hubs).groupBy("listing_id", "url").agg(
+        F.count("url").alias("links")
     )
-    found = (
-        links.hub_data_links(anchors)
-        .join(keys.select("fetch_id"), "fetch_id", "left_semi")
-        .join(hubs, "listing_id", "left_semi")
-        .withColumn("url", U.resolve_rfc3986(F.col("page_url"), F.col("href")))
-    )
-    counts = found.groupBy("listing_id").agg(
-        F.count(F.lit(1)).alias("links"), F.countDistinct("url").alias("distinct_urls")
+    return per_url.groupBy("listing_id").agg(
+        F.sum("links").alias("links"), F.count("url").alias("distinct_urls")
     )
-    with_pages = keys.join(hubs, "listing_id", "left_semi").select(
-        "listing_id"
-    ).distinct()
-    return with_pages.join(counts, "listing_id", "left").select(
-        "listing_id",
-        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
-        F.coalesce("distinct_urls", F.lit(0)).cast("long").alias("distinct_urls"),
+
+
+def latest_hub_links(spark: SparkSession, data_dir: str, listings: DataFrame) -> DataFrame:
+    """Resolved hub data links on the latest usable pages of ``listings``.
+
+    Columns: listing_id, page_no, url.  Each page also has one row with a null url.
+    """
+    pages = LS.pages_of(read_pages(spark, data_dir), listings)
+    return (
+        links.latest_links(pages, HUB_EXTENSIONS, ("page_url",))
+        .join(listings.select("listing_id"), "listing_id", "left_semi")
+        .select("listing_id", "page_no", U.resolve_rfc3986(F.col("page_url"), F.col("href")).alias("url"))
     )
 
 
@@ -164,23 +162,10 @@ def stale_catalog_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A URL counts as linked when it is a resolved hub data link on the latest
     usable snapshot of some page of an active seed listing.  Such rows stay in
-    the catalog (nothing is deleted); this lists them for review.  The links
-    are extracted map-side and only the narrow (fetch_id, url) rows are
-    shuffled for the latest-snapshot and anti joins.
+    the catalog (nothing is deleted); this lists them for review.
     """
-    listings = read_table(spark, data_dir, "listings")
-    seeds = LS.hub_seeds(listings).select("listing_id")
-    anchors = links.explode_anchors(
-        LS.pages_of(usable_fetches(read_pages(spark, data_dir)), seeds),
-        keep=("fetch_id", "listing_id", "page_url"),
-    )
-    keys = LS.latest_fetch_keys(read_table(spark, data_dir, "crawled_pages"))
-    linked = (
-        links.hub_data_links(anchors)
-        .join(seeds, "listing_id", "left_semi")
-        .join(keys.select("fetch_id"), "fetch_id", "left_semi")
-        .select(U.resolve_rfc3986(F.col("page_url"), F.col("href")).alias("url"))
-    )
+    seeds = LS.hub_seeds(read_table(spark, data_dir, "listings")).select("listing_id")
+    linked = latest_hub_links(spark, data_dir, seeds).select("url").distinct()
     catalog = read_table(spark, data_dir, "catalog_entries")
     return catalog.join(linked, "url", "left_anti").select(
         "url", "filename", "download_date", "size_bytes"

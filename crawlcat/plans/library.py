@@ -18,45 +18,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlcat.config import MAX_EMPTY_PAGES, TEST_MODE_PAGES
+from crawlcat.config import LIBRARY_EXTENSIONS, MAX_EMPTY_PAGES, TEST_MODE_PAGES
 from crawlcat.functions import urls as U
 from crawlcat.operators import classify, links, listings as LS, paging, scan
 from crawlcat.session import materialize
 from crawlcat.sources.tables import read_pages, read_table, usable_fetches
 
 
-def _pages(
-    spark: SparkSession, data_dir: str, max_pages: int | None, *, for_parsing: bool = True
-) -> DataFrame:
-    """Page fetches, optionally limited to the first pages of each listing.
+def page_snapshot(spark: SparkSession, data_dir: str, max_pages: int | None = None) -> DataFrame:
+    """Data links of the latest usable library pages, and one row per page.
 
-    Only reads whose bodies get parsed are spread over the task slots; key
-    lookups read the plain scan and shuffle nothing extra.
+    Everything discovery needs from the page bodies is taken in this one read.
+    Columns: those of :func:`crawlcat.operators.links.latest_links`, and
+    ``items`` and ``pager_pages``, filled for first pages.
     """
-    pages = read_pages(spark, data_dir) if for_parsing else read_table(spark, data_dir, "crawled_pages")
+    pages = read_pages(spark, data_dir)
     if max_pages is not None:
         pages = pages.where(F.col("page_no") < int(max_pages))
-    return pages
+    first_page = F.when(F.col("page_no") == 0, F.col("html"))
+    pages = LS.pages_of(pages, _library(spark, data_dir)).select(
+        "*",
+        paging.item_count(first_page).alias("items"),
+        paging.pager_pages(first_page).alias("pager_pages"),
+    )
+    found = links.latest_links(pages, LIBRARY_EXTENSIONS, ("items", "pager_pages"))
+    return found.join(_library(spark, data_dir).select("listing_id"), "listing_id", "left_semi")
 
 
-def library_link_rows(
-    spark: SparkSession, data_dir: str, *, latest_only: bool = True, max_pages: int | None = None
-) -> DataFrame:
-    """Library data links of library listings, classified, with absolute url.
+def library_link_rows(spark: SparkSession, data_dir: str, snapshot: DataFrame) -> DataFrame:
+    """Data links of a page snapshot, classified, with absolute url.
 
     Columns: listing_id, page_no, fetch_id, pos, href, text, url, categories, primary.
-    Anchors are extracted from the page bodies first; only the (much smaller)
-    link rows take part in the joins that follow.
     """
-    pages = _pages(spark, data_dir, max_pages)
     lib = LS.library_listings(read_table(spark, data_dir, "listings"))
-    anchors = links.explode_anchors(
-        LS.pages_of(usable_fetches(pages), lib), keep=("fetch_id", "listing_id", "page_no")
-    )
-    data = links.library_data_links(anchors).join(lib.select("listing_id", "site"), "listing_id")
-    if latest_only:
-        keys = LS.latest_fetch_keys(_pages(spark, data_dir, max_pages, for_parsing=False))
-        data = data.join(keys.select("fetch_id"), "fetch_id", "left_semi")
+    found = snapshot.where(F.col("pos") != links.PAGE_ROW).drop("items", "pager_pages")
+    data = found.join(lib.select("listing_id", "site"), "listing_id")
     rules = read_table(spark, data_dir, "keyword_rules")
     out = classify.with_categories(data, rules, ("fetch_id", "pos"))
     return out.withColumn("url", U.absolutize_prefix(F.col("site"), F.col("href"))).drop("site")
@@ -79,10 +75,9 @@ def first_seen_links(classified: DataFrame) -> DataFrame:
     )
 
 
-def _library_usable_pages(spark: SparkSession, data_dir: str, max_pages: int | None) -> DataFrame:
-    pages = _pages(spark, data_dir, max_pages, for_parsing=False)
-    lib = LS.library_listings(read_table(spark, data_dir, "listings")).select("listing_id")
-    return LS.latest_fetch_keys(pages).join(lib, "listing_id", "left_semi")
+def snapshot_pages(snapshot: DataFrame) -> DataFrame:
+    """The pages of a snapshot, one row each."""
+    return snapshot.where(F.col("pos") == links.PAGE_ROW).drop("pos", "href", "text")
 
 
 def _first_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,25 +233,27 @@ def taxonomy_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """First occurrence of each absolute library link per listing (no early stop)."""
-    return first_seen_links(library_link_rows(spark, data_dir)).select(
+    snapshot = page_snapshot(spark, data_dir)
+    return first_seen_links(library_link_rows(spark, data_dir, snapshot)).select(
         "listing_id", "url", "page_no", "pos", "title"
     )
 
 
 def links_per_page(spark: SparkSession, data_dir: str, *, max_pages: int | None = None) -> DataFrame:
     """New first-seen links per usable page of each library listing, zeros kept."""
-    fs = first_seen_links(library_link_rows(spark, data_dir, max_pages=max_pages))
-    return paging.links_per_page(_library_usable_pages(spark, data_dir, max_pages), fs)
+    snapshot = page_snapshot(spark, data_dir, max_pages)
+    fs = first_seen_links(library_link_rows(spark, data_dir, snapshot))
+    return paging.links_per_page(snapshot_pages(snapshot), fs)
 
 
 def early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page where each library listing's crawl stops (fifth consecutive page with no new link)."""
-    return paging.early_stop(links_per_page(spark, data_dir))
+    return paging.early_stop(materialize(links_per_page(spark, data_dir)))
 
 
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative discovered links after each usable page of a library listing."""
-    return paging.running_total(links_per_page(spark, data_dir))
+    return paging.running_total(materialize(links_per_page(spark, data_dir)))
 
 
 def discovery(
@@ -268,17 +265,21 @@ def discovery(
 ) -> dict[str, DataFrame]:
     """The whole library discovery, returning every intermediate it names.
 
-    Keys: ``total_pages``, ``links_per_page``, ``running_total``,
+    Keys: ``pages``, ``total_pages``, ``links_per_page``, ``running_total``,
     ``early_stop`` and ``links`` (the kept first-seen links with pos).
+    ``max_pages`` only narrows a listing: pages beyond its own count stay out.
     """
-    fs = materialize(first_seen_links(library_link_rows(spark, data_dir, max_pages=max_pages)))
-    totals = materialize(
-        paging.total_pages(_library(spark, data_dir), _first_page_counts(spark, data_dir), max_pages)
+    snapshot = page_snapshot(spark, data_dir, max_pages)
+    fs = materialize(first_seen_links(library_link_rows(spark, data_dir, snapshot)))
+    pages = snapshot_pages(snapshot)
+    first = pages.where(F.col("page_no") == 0).select("listing_id", "items", "pager_pages").withColumn(
+        "item_pages", paging.pages_for_items(F.col("items"))
+    )
+    totals = materialize(paging.total_pages(_library(spark, data_dir), first))
+    usable = pages.join(totals.select("listing_id", "pages"), "listing_id").where(
+        F.col("page_no") < F.col("pages")
     )
-    usable = _library_usable_pages(spark, data_dir, max_pages).join(
-        totals.select("listing_id", "pages"), "listing_id"
-    ).where(F.col("page_no") < F.col("pages"))
-    per_page = paging.links_per_page(usable, fs)
+    per_page = materialize(paging.links_per_page(usable, fs))
     stops = materialize(paging.early_stop(per_page, max_empty))
     kept = (
         fs.join(totals.select("listing_id", "pages"), "listing_id")
@@ -296,6 +297,7 @@ def discovery(
         )
     )
     return {
+        "pages": pages,
         "total_pages": totals,
         "links_per_page": per_page,
         "running_total": paging.running_total(per_page),
@@ -328,7 +330,7 @@ def ordered_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_link_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-seen library links over all pages, counted by primary category, zeros kept."""
-    fs = first_seen_links(library_link_rows(spark, data_dir))
+    fs = first_seen_links(library_link_rows(spark, data_dir, page_snapshot(spark, data_dir)))
     counts = fs.groupBy(F.get(F.col("categories"), 0).alias("category")).agg(
         F.count(F.lit(1)).alias("links")
     )
