@@ -3,19 +3,20 @@
 The taxonomy is a configuration table of a few dozen keywords.  When its
 row count is at most ``MAX_LITERAL_KEYWORDS`` (checked by counting it), the
 ordered category list is one native expression per link row: one
-``contains`` test per keyword, no join and no shuffle.  A larger taxonomy
-goes through the join form: a nested-loop join of links against keywords (a
-theta join on ``contains``; the keyword side broadcast when its checked size
-allows), whose (link, category) pairs are folded back into an ordered list
-with one shuffle keyed by the link.
+``contains`` test per keyword, no join and no shuffle.  A larger taxonomy is
+broadcast in blocks of bounded size, and the (link, category) pairs are folded
+back into an ordered list with one shuffle keyed by the link.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYWORDS = 100_000
+# Words broadcast at a time when texts are searched for a vocabulary.
+BLOCK_WORDS = 100_000
 
 # Largest taxonomy (in keyword rows) compiled into a literal expression.
 MAX_LITERAL_KEYWORDS = 2_000
@@ -28,10 +29,19 @@ def keyword_table(rules: DataFrame) -> DataFrame:
     ).dropDuplicates(["category", "keyword_lc"])
 
 
-def _maybe_broadcast(rules: DataFrame) -> DataFrame:
-    if rules.count() <= MAX_BROADCAST_KEYWORDS:
-        return F.broadcast(rules)
-    return rules
+def contains_join(texts: DataFrame, text: str, words: DataFrame, word: str) -> DataFrame:
+    """Rows of ``texts`` with each row of ``words`` whose ``word`` occurs in ``text``.
+
+    The words are broadcast in blocks of about ``BLOCK_WORDS`` rows, one join
+    per block, so memory stays bounded for a vocabulary of any size.
+    """
+    blocks = -(-words.count() // BLOCK_WORDS) or 1
+    block = F.pmod(F.xxhash64(word), F.lit(blocks))
+    joined = [
+        texts.join(F.broadcast(words.where(block == i)), F.contains(F.col(text), F.col(word)))
+        for i in range(blocks)
+    ]
+    return reduce(DataFrame.unionByName, joined)
 
 
 def _probe(links: DataFrame) -> F.Column:
@@ -43,9 +53,8 @@ def match_pairs(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) -> Dat
 
     ``links`` must have the ``key`` columns plus ``text`` and ``href``.
     """
-    kw = _maybe_broadcast(keyword_table(rules))
     probe = links.select(*key, _probe(links).alias("_s"))
-    pairs = probe.join(kw, F.contains(probe["_s"], kw["keyword_lc"]))
+    pairs = contains_join(probe, "_s", keyword_table(rules), "keyword_lc")
     return pairs.groupBy(*key, "category").agg(F.min("category_rank").alias("category_rank"))
 
 
@@ -80,8 +89,7 @@ def with_categories(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) ->
     """``links`` plus ``categories`` (ordered by rank; empty when none) and ``primary``.
 
     ``key`` must identify a link row.  A small taxonomy is applied as a
-    literal expression (narrow, no shuffle); a large one by the join form,
-    where a left outer nested-loop join keeps links that match nothing.
+    literal expression (narrow, no shuffle); a large one by the join form.
     """
     taxonomy = ordered_taxonomy(rules)
     if taxonomy is not None:
@@ -89,22 +97,13 @@ def with_categories(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) ->
         return links.withColumn("categories", cats).withColumn(
             "primary", F.get(F.col("categories"), 0)
         )
-    kw = _maybe_broadcast(keyword_table(rules))
-    probe = links.withColumn("_s", _probe(links))
-    pairs = probe.join(kw, F.contains(probe["_s"], kw["keyword_lc"]), "left")
-    others = [c for c in links.columns if c not in key]
-    folded = pairs.groupBy(*key).agg(
-        *[F.first(c).alias(c) for c in others],
-        F.array_sort(
-            F.collect_set(
-                F.when(F.col("category").isNotNull(), F.struct("category_rank", "category"))
-            )
-        ).alias("_ranked"),
+    ranked = match_pairs(links, rules, key).groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.struct("category_rank", "category"))).alias("_ranked")
     )
-    cats = F.transform("_ranked", lambda r: r["category"])
+    cats = F.coalesce(F.col("_ranked.category"), F.array().cast("array<string>"))
     return (
-        folded.withColumn("categories", cats)
+        links.join(ranked, list(key), "left")
+        .withColumn("categories", cats)
         .withColumn("primary", F.get(F.col("categories"), 0))
-        .drop("_ranked")
         .select(*links.columns, "categories", "primary")
     )

@@ -17,14 +17,14 @@ from __future__ import annotations
 import calendar
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlcat.config import DEFAULT_AS_OF, LOG_RETENTION_DAYS
 from crawlcat.operators import listings as LS
-from crawlcat.session import materialize
+from crawlcat.session import materialize, scratch_path
 from crawlcat.sources import store
 from crawlcat.sources.tables import read_table
 
@@ -165,8 +165,9 @@ def run_audit(
         if changed:
             from crawlcat.plans.hub import CATALOG, CHECKSUM_INDEX
 
-            store.publish(result.catalog, store_root, CATALOG)
-            store.publish(result.checksum_index, store_root, CHECKSUM_INDEX)
+            store.publish_together(
+                {CATALOG: result.catalog, CHECKSUM_INDEX: result.checksum_index}, store_root
+            )
             result.published = True
         else:
             log.info("audit found no missing or altered files; nothing published")
@@ -223,9 +224,13 @@ def checksum_index_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audit(spark, data_dir).checksum_index
 
 
-def catalog_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All audit issues, one row per (kind, item)."""
-    return _audit(spark, data_dir).issues
+def catalog_audit_run(spark: SparkSession, data_dir: str, *, store_root: str | None = None) -> DataFrame:
+    """All audit issues, one row per (kind, item); the corrected tables are published.
+
+    Without a ``store_root`` a new store in the shared work folder is used.
+    """
+    root = store_root or scratch_path(spark, "store")
+    return run_audit(spark, data_dir, store_root=root, publish=True).issues
 
 
 def issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +278,7 @@ def utc_instant(ts: datetime):
 
 def expired_logs(stored_files: DataFrame, as_of: datetime, retention_days: int) -> DataFrame:
     """Run logs ('*.log') modified strictly before as_of minus the retention period."""
-    cutoff = utc_instant(as_of) - F.expr(f"INTERVAL {int(retention_days)} DAYS")
+    cutoff = utc_instant(as_of - timedelta(days=retention_days))
     return store_rows(stored_files).where(
         F.col("filename").endswith(".log") & (F.col("modification_time") < cutoff)
     ).select("path", "modification_time", "length")
@@ -286,8 +291,10 @@ def log_retention_sweep(
     as_of: datetime = DEFAULT_AS_OF,
     retention_days: int = LOG_RETENTION_DAYS,
 ) -> DataFrame:
-    """Run logs older than the retention period (selection only; nothing is deleted)."""
-    return expired_logs(read_table(spark, data_dir, "stored_files"), as_of, retention_days)
+    """Run logs older than the retention period, their number logged; nothing is deleted."""
+    expired = expired_logs(read_table(spark, data_dir, "stored_files"), as_of, retention_days)
+    log.info("%d run logs are older than %d days", expired.count(), retention_days)
+    return expired
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) ---------

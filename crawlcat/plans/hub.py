@@ -231,20 +231,15 @@ class IngestResult:
     catalog: DataFrame
     checksum_index: DataFrame
     rejected_categories: list[str]
-    catalog_version: int | None = None
-    index_version: int | None = None
+    version: int | None = None
 
 
 def _current_state(spark: SparkSession, data_dir: str, store_root: str | None):
-    catalog = index = None
-    if store_root is not None:
-        catalog = store.read_latest(spark, store_root, CATALOG)
-        index = store.read_latest(spark, store_root, CHECKSUM_INDEX)
-    if catalog is None:
-        catalog = read_table(spark, data_dir, "catalog_entries").select(*CATALOG_COLUMNS)
-    if index is None:
-        index = read_table(spark, data_dir, "checksum_index").select("checksum", "url")
-    return catalog, index
+    saved = store.read_together(spark, store_root, [CATALOG, CHECKSUM_INDEX]) if store_root else None
+    return saved or (
+        read_table(spark, data_dir, "catalog_entries").select(*CATALOG_COLUMNS),
+        read_table(spark, data_dir, "checksum_index").select("checksum", "url"),
+    )
 
 
 def hub_ingest(
@@ -322,19 +317,28 @@ def hub_ingest(
     if publish:
         if store_root is None:
             raise ValueError("publishing needs a store_root")
-        result.catalog_version = store.publish(new_catalog.drop("is_new"), store_root, CATALOG)
-        result.index_version = store.publish(new_index, store_root, CHECKSUM_INDEX)
+        result.version = store.publish_together(
+            {CATALOG: new_catalog.drop("is_new"), CHECKSUM_INDEX: new_index}, store_root
+        )
     return result
 
 
-def hub_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted new files of one whole hub run over the snapshot."""
-    return hub_ingest(spark, data_dir).accepted
+def _published_run(spark: SparkSession, data_dir: str, store_root: str | None) -> IngestResult:
+    root = store_root or scratch_path(spark, "store")
+    return hub_ingest(spark, data_dir, store_root=root, publish=True)
+
+
+def hub_ingest_run(spark: SparkSession, data_dir: str, *, store_root: str | None = None) -> DataFrame:
+    """Accepted new files of one whole hub run, published as the next catalog version.
+
+    Without a ``store_root`` a new store in the shared work folder is used.
+    """
+    return _published_run(spark, data_dir, store_root).accepted
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog after an ingest run: old rows (is_new false) plus accepted rows (is_new true)."""
-    return hub_ingest(spark, data_dir).catalog
+def catalog_upsert(spark: SparkSession, data_dir: str, *, store_root: str | None = None) -> DataFrame:
+    """The catalog version an ingest run published: old rows and accepted rows (is_new true)."""
+    return _published_run(spark, data_dir, store_root).catalog
 
 
 def new_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

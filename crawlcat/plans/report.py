@@ -8,19 +8,20 @@ not the sum of the per-category figures.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlcat.config import DEFAULT_AS_OF
 from crawlcat.functions.text import iso_timestamp, megabytes
 from crawlcat.operators import listings as LS
-from crawlcat.session import scratch_path
+from crawlcat.operators.classify import contains_join
+from crawlcat.session import materialize, scratch_path
 from crawlcat.sources import sinks
 from crawlcat.sources.tables import read_table
 
-MAX_BROADCAST_CATEGORIES = 100_000
 RULE = "=" * 60
 TITLE = "Download Catalog Summary Report"
 
@@ -30,18 +31,14 @@ def _seed_categories(listings: DataFrame) -> DataFrame:
     return seeds.select("category", "category_rank").distinct()
 
 
-def _guarded_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_CATEGORIES else df
-
-
 def contains_pairs(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """(url, category, size_bytes) for every category code inside a file name.
 
-    A theta join: the category side is small and broadcast, the catalog is
-    streamed through a nested-loop join with no shuffle.
+    The categories are broadcast in blocks of bounded size, so the catalog is
+    never shuffled.
     """
-    cats = _guarded_broadcast(categories.select("category"))
-    return catalog.join(cats, F.contains(F.lower(catalog["filename"]), cats["category"])).select(
+    names = catalog.select("url", "size_bytes", F.lower("filename").alias("_name"))
+    return contains_join(names, "_name", categories.select("category"), "category").select(
         "url", "category", "size_bytes"
     )
 
@@ -77,11 +74,18 @@ def summary(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     return rows.unionByName(totals).withColumn("mb", megabytes(F.col("bytes")))
 
 
-def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files and megabytes per seed category matched by file name, plus catalog totals."""
-    return summary(
-        read_table(spark, data_dir, "catalog_entries"), read_table(spark, data_dir, "listings")
-    ).select("category", "files", "bytes", "mb")
+def category_report(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, report_dir: str | None = None
+) -> DataFrame:
+    """Files and megabytes per seed category matched by file name, plus catalog totals.
+
+    The same figures are written as the text report of :func:`write_report`.
+    """
+    rows = materialize(
+        summary(read_table(spark, data_dir, "catalog_entries"), read_table(spark, data_dir, "listings"))
+    )
+    save_report(spark, rows, as_of, report_dir)
+    return rows.select("category", "files", "bytes", "mb")
 
 
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +146,11 @@ def write_report(
     rows = summary(
         read_table(spark, data_dir, "catalog_entries"), read_table(spark, data_dir, "listings")
     )
+    return save_report(spark, rows, as_of, report_dir)
+
+
+def save_report(spark: SparkSession, rows: DataFrame, as_of: datetime, report_dir: str | None) -> DataFrame:
+    """Write summary rows as report_<as_of>.txt (in a new work folder by default); return the lines."""
     lines = report_lines(spark, rows, as_of)
     folder = report_dir or scratch_path(spark, "reports")
     sinks.write_single_text_file(lines, ["line_no"], "line", f"{folder}/{report_file_name(as_of)}")
@@ -181,6 +190,56 @@ def write_checksum_index(
     return sinks.json_document(index, "checksum", F.col("url"))
 
 
+EXPORT_ROWS_PER_FILE = 1_000_000
+
+
+def write_sorted_lines(
+    documents: dict[str, tuple[DataFrame, str]], target: str, rows_per_file: int = EXPORT_ROWS_PER_FILE
+) -> str:
+    """Write each document's rows as JSON lines, sorted by its key column, over several files.
+
+    ``documents`` maps a name to (rows, key column).  File order is key order.
+    All documents appear at ``target`` with one rename, or none does.
+    """
+    staging = f"{target}.staging-{uuid.uuid4().hex[:8]}"
+    for name, (rows, key) in documents.items():
+        files = max(2, -(-rows.count() // rows_per_file))
+        line = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        rows.repartitionByRange(files, key).sortWithinPartitions(key).select(line).write.text(f"{staging}/{name}")
+    sinks.publish_folder(rows.sparkSession, staging, target)
+    return target
+
+
+def read_sorted_lines(spark: SparkSession, target: str, name: str, key: str) -> DataFrame:
+    """(document, key, position, line) of one document; positions run on from file to file."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    lines = spark.read.text(f"{target}/{name}").select(
+        part.alias("part"), F.get_json_object("value", f"$.{key}").alias("key"), F.col("value").alias("line")
+    )
+    # One row per file, each file of bounded size.
+    sizes = lines.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("start"))
+    in_file = F.row_number().over(Window.partitionBy("part").orderBy("key"))
+    return lines.withColumn("in_file", in_file).join(F.broadcast(starts), "part").select(
+        F.lit(name).alias("document"), "key", (F.col("start") + F.col("in_file")).alias("position"), "line"
+    )
+
+
+def sorted_export(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Catalog and checksum index published together as key-sorted JSON lines, read back."""
+    catalog = read_table(spark, data_dir, "catalog_entries").select(
+        "url", "filename", iso_timestamp(F.col("download_date")).alias("download_date"), "checksum", "size_bytes"
+    )
+    index = read_table(spark, data_dir, "checksum_index").select("checksum", "url")
+    target = write_sorted_lines(
+        {"catalog": (catalog, "url"), "index": (index, "checksum")}, target or scratch_path(spark, "export")
+    )
+    return read_sorted_lines(spark, target, "catalog", "url").unionByName(
+        read_sorted_lines(spark, target, "index", "checksum")
+    )
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ---------
 
 _SEED_CATEGORIES_SQL = """

@@ -2,19 +2,24 @@
 
 ``binaryFile`` lists files with path, length and modification time; when
 the ``content`` column is not selected Spark drops it from the scan's read
-schema, so a listing reads no file bytes.  Digests read the bytes and hash
-them with the native ``sha2``.  A file is one row, so its size is bounded by
-the JVM array limit; larger files are listed with a null digest and
-``too_large`` set instead of failing the job.
+schema, so a listing reads no file bytes.  Digests of ordinary files come from
+the native ``sha2``.  Files too large for one row are opened by the task and
+hashed block by block.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest file hashed in one row (bytes); above it the digest is left null.
-MAX_DIGEST_BYTES = 1 << 30
+# Largest file read as one row (bytes); larger ones are hashed block by block.
+MAX_ROW_BYTES = 1 << 28
+_BLOCK_BYTES = 1 << 22
 
 
 def _scan(spark: SparkSession, root: str) -> DataFrame:
@@ -36,21 +41,28 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     return _with_names(listed).select("path", "folder", "filename", "modification_time", "length")
 
 
-def content_digest(spark: SparkSession, root: str, max_bytes: int = MAX_DIGEST_BYTES) -> DataFrame:
+def file_sha256(path: str) -> str:
+    """SHA-256 hex of one file, read in blocks from the file system its path names."""
+    uri = re.sub("^file:/+", "/", path).replace("s3a://", "s3://", 1)
+    system, name = fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
+    digest = hashlib.sha256()
+    with system.open_input_stream(name) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            digest.update(block)
+    return digest.hexdigest()
+
+
+def content_digest(spark: SparkSession, root: str, max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """SHA-256 hex of every file under ``root`` (path, length, modification_time, content_sha256)."""
-    scan = _scan(spark, root)
-    hashed = scan.where(F.col("length") <= max_bytes).select(
-        "path",
-        "length",
-        F.col("modificationTime").alias("modification_time"),
-        F.sha2(F.col("content"), 256).alias("content_sha256"),
-        F.lit(False).alias("too_large"),
-    )
-    oversize = scan.where(F.col("length") > max_bytes).select(
-        "path",
-        "length",
-        F.col("modificationTime").alias("modification_time"),
-        F.lit(None).cast("string").alias("content_sha256"),
-        F.lit(True).alias("too_large"),
+
+    @F.pandas_udf("string")
+    def in_blocks(paths: pd.Series) -> pd.Series:
+        return paths.map(file_sha256)
+
+    scan = _scan(spark, root).withColumnRenamed("modificationTime", "modification_time")
+    listed = ("path", "length", "modification_time")
+    small = scan.where(F.col("length") <= max_row_bytes).select(
+        *listed, F.sha2("content", 256).alias("content_sha256")
     )
-    return hashed.unionByName(oversize)
+    large = scan.where(F.col("length") > max_row_bytes).select(*listed, in_blocks("path").alias("content_sha256"))
+    return small.unionByName(large)

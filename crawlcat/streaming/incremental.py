@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from crawlcat.functions import urls as U
 from crawlcat.operators import dedup, links
-from crawlcat.plans.hub import CATALOG_COLUMNS
-from crawlcat.session import scratch_path
+from crawlcat.plans.hub import CATALOG, CATALOG_COLUMNS, CHECKSUM_INDEX
+from crawlcat.session import materialize, scratch_path
 from crawlcat.sources import store
 from crawlcat.sources.tables import CRAWLED_PAGES_SCHEMA, FETCHED_FILES_SCHEMA
 
 log = logging.getLogger(__name__)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -50,8 +53,11 @@ def first_seen_urls(spark: SparkSession, source: str, sink: str, checkpoint: str
     """All-time first sighting of each resolved hub data link across runs.
 
     The dedup state lives in the checkpoint and is never expired: a URL seen
-    in any earlier run never appears again.
+    in any earlier run never appears again.  It grows with the number of URLs,
+    so it is kept in RocksDB on disk; only changes are checkpointed.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     pages = page_stream(spark, source).where(F.col("fetch_ok") & F.col("html").isNotNull())
     anchors = links.explode_anchors(pages, keep=("fetch_id", "listing_id", "page_url"))
     found = links.hub_data_links(anchors).select(
@@ -75,41 +81,42 @@ def catalog_upsert_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per batch of landed file fetches: accept new non-duplicate files and
-    publish the next catalog and checksum-index versions.
-
-    Version 1 is the starting catalog; batch ``b`` publishes version
-    ``b + 2``.  A replayed batch finds its versions committed and changes
-    nothing.  Returns every accepted row of all batches.
+    publish them as the next catalog and checksum-index version.
+
+    The store starts from ``catalog`` and ``index`` unless it already has a
+    version.  Each batch first saves its accepted rows under its own number, then
+    adds those the catalog lacks.  A replayed batch finds both done, or does
+    what is left.  Only new rows are written, whatever the catalog's size; a
+    batch that accepts nothing leaves the version as it is.  Returns every
+    accepted row of all batches.
     """
-    if store.latest_version(spark, store_root, "catalog") is None:
-        store.publish(catalog.select(*CATALOG_COLUMNS), store_root, "catalog", 1)
-        store.publish(index.select("checksum", "url"), store_root, "checksum_index", 1)
+    names = [CATALOG, CHECKSUM_INDEX]
+    if store.read_together(spark, store_root, names) is None:
+        start = (catalog.select(*CATALOG_COLUMNS), index.select("checksum", "url"))
+        store.publish_together(dict(zip(names, start)), store_root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 2
-        if store.version_folder(batch.sparkSession, store_root, ACCEPTED, version) is not None:
-            log.info("batch %s already published; skipped", batch_id)
+        session = batch.sparkSession
+        current, current_index = store.read_together(session, store_root, names)
+        if store.version_folder(session, store_root, ACCEPTED, batch_id) is None:
+            rows = batch.where(F.col("fetch_ok") & F.col("checksum").isNotNull())
+            ids = dedup.greedy_two_key(rows, current.select("url"), current_index.select("checksum"))
+            accepted = rows.join(ids.select("fetch_seq"), "fetch_seq", "left_semi").select(
+                "url",
+                U.basename(F.col("url")).alias("filename"),
+                F.col("fetched_at").alias("download_date"),
+                "checksum",
+                "size_bytes",
+                F.col("fetch_seq").alias("ordinal"),
+            )
+            store.publish(accepted, store_root, ACCEPTED, batch_id)
+        saved = store.read_version(session, store_root, ACCEPTED, batch_id)
+        added = materialize(saved.join(current.select("url"), "url", "left_anti"))
+        if added.isEmpty():
+            log.info("batch %s adds nothing to the catalog", batch_id)
             return
-        current = store.read_version(batch.sparkSession, store_root, "catalog", version - 1)
-        current_index = store.read_version(batch.sparkSession, store_root, "checksum_index", version - 1)
-        rows = batch.where(F.col("fetch_ok") & F.col("checksum").isNotNull())
-        ids = dedup.greedy_two_key(rows, current.select("url"), current_index.select("checksum"))
-        accepted = rows.join(ids.select("fetch_seq"), "fetch_seq", "left_semi").select(
-            "url",
-            "checksum",
-            "size_bytes",
-            F.col("fetch_seq").alias("ordinal"),
-            U.basename(F.col("url")).alias("filename"),
-            F.col("fetched_at").alias("download_date"),
-        )
-        accepted = accepted.checkpoint()
-        store.publish(current.unionByName(accepted), store_root, "catalog", version)
-        store.publish(
-            current_index.unionByName(accepted.select("checksum", "url")),
-            store_root, "checksum_index", version,
-        )
-        # The accepted log is written last: its presence marks the batch done.
-        store.publish(accepted, store_root, ACCEPTED, version)
+        tables = (added.select(*CATALOG_COLUMNS), added.select("checksum", "url"))
+        store.publish_together(dict(zip(names, tables)), store_root, added=True)
 
     reader = spark.readStream.schema(FETCHED_FILES_SCHEMA)
     if max_files_per_trigger:
@@ -121,7 +128,7 @@ def catalog_upsert_stream(
         return spark.createDataFrame(
             [], "url string, checksum string, size_bytes bigint, ordinal bigint, filename string"
         )
-    return spark.read.parquet(*paths).drop("download_date")
+    return spark.read.parquet(*paths).select("url", "checksum", "size_bytes", "ordinal", "filename")
 
 
 # -- registered jobs over a data folder ------------------------------------------
