@@ -4,7 +4,9 @@ A byte goes if some string of ``length`` bytes that covers it also starts earlie
 in the corpus.  Equal strings must meet in one task for that.  Each string
 is therefore keyed by its minimiser, the smallest hash among its short substrings;
 neighbouring strings mostly share it, so a document gives one row for dozens of bytes.
-Rows with equal content need no closer look: all but the first repeat it.  Where
+Rows with equal content need no closer look: all but the first repeat it.  Most such
+copies are settled where they are read, so a passage that a third of all documents
+share sends on one row for each few hundred thousand, not one for each document.  Where
 one minimiser has several contents, their bytes are gathered and sorted as suffixes.
 """
 
@@ -27,6 +29,8 @@ LENGTH = 100
 GRAM = 24
 #: Contents of one minimiser beyond which its strings are keyed one by one.
 CROWDED = 20_000
+#: Runs of strings in which copies are looked for before any shuffle.
+HELD = 500_000
 #: Bytes that are sorted at a time.
 CHUNK = 2_000_000
 
@@ -97,6 +101,26 @@ def contents(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return least[start].view(np.int64), content.view(np.int64), start, count, twice
 
 
+def settle_copies(
+    doc: np.ndarray, minimiser: np.ndarray, content: np.ndarray, start: np.ndarray, strings: np.ndarray, twice: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Mark the runs whose content also starts earlier among these runs; adds a column ``copy``.
+
+    Copies in a row become one run.  They have nothing left to meet, so they get their
+    document in place of the minimiser.
+    """
+    order = np.lexsort((start, doc, content))
+    group = np.concatenate([[0], np.cumsum(np.diff(content[order]) != 0)])
+    first = order[np.searchsorted(group, group)]
+    copy = np.zeros(len(doc), bool)
+    copy[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    joined = copy[1:] & copy[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + strings[:-1])
+    heads = np.flatnonzero(np.concatenate([[True], ~joined]))
+    strings = np.add.reduceat(strings, heads)
+    doc, minimiser, content, start, twice, copy = (c[heads] for c in (doc, minimiser, content, start, twice, copy))
+    return doc, np.where(copy, doc, minimiser), content, start, strings, twice, copy
+
+
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     """Suffix array by two-stage sorting, in order of the first ``depth`` bytes at least.
 
@@ -178,27 +202,39 @@ def repeated_ranges(df: DataFrame, length: int = LENGTH) -> DataFrame:
     """
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "minimiser", "content", "start", "strings", "twice"]
+        def settle(runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            columns = settle_copies(*map(np.concatenate, zip(*runs)))
+            names = ["doc", "minimiser", "content", "start", "strings", "twice", "copy"]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+        held, size = [], 0
         for batch in batches:
             for doc, text in (row for part in slices(batch) for row in zip(*(c.to_pylist() for c in part.columns))):
                 runs = contents((text or "").encode("utf-8", "surrogatepass"), length)
                 if len(runs[0]) and doc is not None:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(runs[0]), doc), *runs)], names)
+                    held.append((np.full(len(runs[0]), doc), *runs))
+                    size += len(runs[0])
+                if size >= HELD:
+                    yield settle(held)
+                    held, size = [], 0
+        if held:
+            yield settle(held)
 
     runs = df.select("doc", "text").mapInArrow(
-        key, "doc long, minimiser long, content long, start long, strings long, twice boolean"
+        key, "doc long, minimiser long, content long, start long, strings long, twice boolean, copy boolean"
     )
-    place = "order by doc, start"
+    group, place = "partition by copy, minimiser", "order by doc, start"
     judged = stored(
-        runs.repartition("minimiser")
-        .withColumn("nth", F.expr(f"rank() over (partition by minimiser, content {place})"))
-        .withColumn("differ", F.expr("min(content) over (partition by minimiser) < max(content) over (partition by minimiser)"))
-        .withColumn("firsts", F.expr("count_if(nth = 1) over (partition by minimiser)"))
-        .where("nth > 1 or differ or twice"),
+        runs.repartition("copy", "minimiser")
+        .withColumn("nth", F.expr(f"rank() over ({group}, content {place})"))
+        .withColumn("differ", F.expr(f"min(content) over ({group}) < max(content) over ({group})"))
+        .withColumn("firsts", F.expr(f"count_if(nth = 1) over ({group})"))
+        .withColumn("copy", F.expr("copy or nth > 1"))
+        .where("copy or differ or twice"),
         "repeated-contents",
     )
-    copies = judged.where("nth > 1").select("doc", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
-    open_ = judged.where("nth = 1").groupBy("doc").agg(
+    copies = judged.where("copy").select("doc", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
+    open_ = judged.where("not copy").groupBy("doc").agg(
         F.collect_list(F.struct("minimiser", "start", "strings", (F.col("firsts") > CROWDED).alias("crowded"))).alias("runs")
     )
 
