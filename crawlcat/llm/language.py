@@ -22,8 +22,8 @@ from crawlcat.sources.tables import read_table
 #: Language code of a text in no known language.
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-#: Labelled rows that the trigram model is fitted on, about.
-SAMPLE_ROWS = 20_000
+#: Labelled rows of each language that the trigram model is fitted on, about.
+SAMPLE_ROWS = 5_000
 #: Weight of one trigram: neighbours overlap, so they aren't independent.
 TEMPER = 0.3
 #: Texts of the wider level that one level of place counts for.
@@ -48,12 +48,16 @@ def fit_trigrams(
 ) -> tuple[list[str], np.ndarray]:
     """Languages, and log-likelihoods of each trigram bucket under each of them.
 
-    Fitted on about ``sample`` labelled rows, picked by a hash of their key.  The
-    last language is UNKNOWN, under which all trigrams are equally likely.
+    Fitted on about ``sample`` labelled rows of each language, picked by a hash, and on
+    all rows of languages with fewer.  A row marked UNKNOWN has no label.  The last
+    language is UNKNOWN, under which all trigrams are equally likely.
     """
-    labelled = df.where(F.col(label).isNotNull())
-    total = labelled.count()
-    picked = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(max(total, 1))) < sample
+    labelled = df.where(F.col(label) != UNKNOWN).select(
+        F.col(label).cast("string").alias("language"), F.col(text).alias("text"), F.xxhash64(key, text).alias("draw")
+    )
+    # The least draw is always in, so a language of many copies of one row has one too.
+    sizes = labelled.groupBy("language").agg(F.count("*").alias("rows"), F.min("draw").alias("least"))
+    picked = (F.pmod("draw", "rows") < sample) | (F.col("draw") == F.col("least"))
 
     def start():
         def each(language, text):
@@ -63,7 +67,7 @@ def fit_trigrams(
         return each
 
     counts = map_rows(
-        labelled.where(picked).select(F.col(label).cast("string"), text),
+        labelled.join(F.broadcast(sizes), "language").where(picked).select("language", "text"),
         "language string, bucket int, n long",
         start,
     )
@@ -171,14 +175,16 @@ def _join_nulls(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
     return left.join(right, same, "left").drop(*[f"__{k}" for k in keys])
 
 
-def identify_documents(df: DataFrame) -> DataFrame:
-    """Language of each document from its text and its source.
+def identify_documents(df: DataFrame, *others: str) -> DataFrame:
+    """Language of each document from its text and its source; ``others`` are columns to keep.
 
-    The trigram model learns from the ``lang`` marks.
+    The trigram model learns from the ``lang`` marks.  ``accepted`` is false for texts in
+    no known language.  Without any marks no language is known, and all are accepted.
     """
     languages, table = fit_trigrams(df, "lang")
-    scored = text_evidence(df.select("text", "doc_id", "source", "lang"), table)
-    return identify(scored, languages, ["source"], "lang")
+    scored = text_evidence(df.select("text", "source", "lang", *others), table)
+    accepted = F.lit(languages == [UNKNOWN]) | (F.col("language") != UNKNOWN)
+    return identify(scored, languages, ["source"], "lang").withColumn("accepted", accepted)
 
 
 def keep_known_languages(df: DataFrame) -> DataFrame:
@@ -186,7 +192,7 @@ def keep_known_languages(df: DataFrame) -> DataFrame:
 
     What goes are texts without letters and texts unlike every language of the corpus.
     """
-    found = identify_documents(df).where(F.col("language") == UNKNOWN).select("doc_id")
+    found = identify_documents(df, "doc_id").where(~F.col("accepted")).select("doc_id")
     path = scratch_path(df.sparkSession, "unknown-language")
     found.write.parquet(path)  # its size is then known, so a short list is broadcast
     unknown = df.sparkSession.read.parquet(path).withColumnRenamed("doc_id", "__id")
@@ -195,10 +201,8 @@ def keep_known_languages(df: DataFrame) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language, confidence and acceptance of every document."""
-    found = identify_documents(documents(spark, data_dir))
-    return found.select(
-        "doc_id", "language", "confidence", "text_language", (F.col("language") != UNKNOWN).alias("accepted")
-    )
+    found = identify_documents(documents(spark, data_dir), "doc_id")
+    return found.select("doc_id", "language", "confidence", "text_language", "accepted")
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

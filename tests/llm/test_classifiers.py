@@ -37,6 +37,20 @@ def test_languages_and_rejection(spark, sf01):
     assert kept.where("doc_id >= 1000000").count() == 0 and kept.count() > 0.99 * docs.count()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"the house of the dog {i}", "en") for i in range(3000)]
+    rows += [(None, f"talon koira {i}", "fi") for i in range(3)] + [(7, "hunden i huset", "sv")] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_trigrams(docs, "lang", sample=20)[0] == ["en", "fi", "sv", "und"]
+
+
+def test_nothing_is_rejected_without_marks(spark):
+    rows = [(1, "the house of the dog", None, "a"), (2, "der hund im haus", None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert language.keep_known_languages(docs).count() == 2
+    assert language.keep_known_languages(docs.withColumn("lang", F.lit("und"))).count() == 2
+
+
 def test_pages_agree_with_their_declared_language(spark, sf01):
     found = language.page_languages(spark, sf01)
     assert found.where("declared = language").count() > 0.98 * found.count()
