@@ -8,6 +8,8 @@ Rows with equal content need no closer look: all but the first repeat it.  Most
 copies are settled where they are read, so a passage that a third of all documents
 share sends on one row for each few hundred thousand, not one for each document.  Where
 one minimiser has several contents, their bytes are gathered and sorted as suffixes.
+Where it has very many, each string's first place is found by aggregation instead, so
+no task gathers all copies of a string.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from crawlcat.llm.rows import documents, map_rows, slices, stored
 LENGTH = 100
 #: Bytes in the substrings that minimisers are chosen from.
 GRAM = 24
-#: Contents of one minimiser beyond which its strings are keyed one by one.
+#: Contents of one minimiser beyond which its strings are aggregated one by one.
 CROWDED = 20_000
 #: Runs of strings in which copies are looked for before any shuffle.
 HELD = 500_000
@@ -234,8 +236,11 @@ def repeated_ranges(df: DataFrame, length: int = LENGTH) -> DataFrame:
         "repeated-contents",
     )
     copies = judged.where("copy").select("doc", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
-    open_ = judged.where("not copy").groupBy("doc").agg(
-        F.collect_list(F.struct("minimiser", "start", "strings", (F.col("firsts") > CROWDED).alias("crowded"))).alias("runs")
+    crowded = judged.where((~F.col("copy")) & (F.col("firsts") > CROWDED))
+    if not crowded.isEmpty():
+        copies = copies.union(_later_in_crowds(df, crowded, length))
+    open_ = judged.where((~F.col("copy")) & (F.col("firsts") <= CROWDED)).groupBy("doc").agg(
+        F.collect_list(F.struct("minimiser", "start", "strings")).alias("runs")
     )
 
     def start():
@@ -243,12 +248,7 @@ def repeated_ranges(df: DataFrame, length: int = LENGTH) -> DataFrame:
             data = text.encode("utf-8", "surrogatepass")
             for run in runs:
                 a, n = run["start"], run["strings"]
-                if not run["crowded"]:
-                    yield run["minimiser"], doc, a, data[a : a + n + length - 1]
-                    continue
-                for at in range(a, a + n):
-                    string = data[at : at + length]
-                    yield int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True), doc, at, string
+                yield run["minimiser"], doc, a, data[a : a + n + length - 1]
 
         return cut
 
@@ -278,6 +278,28 @@ def repeated_ranges(df: DataFrame, length: int = LENGTH) -> DataFrame:
     return copies.union(sorted_.mapInArrow(judge, "doc long, start long, end long"))
 
 
+def _later_in_crowds(df: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """``(doc, start, end)`` of the strings in ``runs`` that also start earlier in some run."""
+    by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+
+    def start():
+        def cut(doc, text, runs):
+            data = text.encode("utf-8", "surrogatepass")
+            for run in runs:
+                for at in range(run["start"], run["start"] + run["strings"]):
+                    yield hashlib.blake2b(data[at : at + length], digest_size=16).digest(), doc, run["start"], at
+
+        return cut
+
+    texts = df.select("doc", "text").join(by_doc, "doc")
+    strings = stored(map_rows(texts, "key binary, doc long, run long, start long", start), "crowded-strings")
+    place = F.struct("doc", "start")
+    firsts = strings.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = strings.join(firsts.select("key", "first"), "key").where(place != F.col("first"))
+    # A run has at most ``length`` strings, so any two of them touch.
+    return later.groupBy("doc", "run").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("run")
+
+
 def merge_ranges(ranges: list, size: int) -> list[tuple[int, int]]:
     """Maximal runs of covered bytes within a text of ``size`` bytes."""
     merged: list[tuple[int, int]] = []
