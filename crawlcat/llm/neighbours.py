@@ -9,6 +9,7 @@ can reach its result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -135,21 +136,28 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, scale: float = 64.0, id:
 
     Components count as ``floor(scale * x)``.  ``is_query`` is a condition on the input's
     columns.  Returns query_id, rank (from 1), vec_id and score; equal scores are ranked
-    by id.  Vectors that are null, empty or hold null or non-finite components take no part,
-    nor do those of another length than the longest.  Queries go to the tasks in blocks
-    of about QUERY_BLOCK.
+    by id.  Vectors that are null, empty or hold null or non-finite components take no part.
+    A query is compared with the vectors of its own length; each length has its own index.
+    Queries go to the tasks in blocks of about QUERY_BLOCK.
     """
-    spark = vectors.sparkSession
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = vectors.where(F.col(vector).isNotNull() & (F.size(vector) > 0) & ~F.exists(vector, bad))
     usable = usable.select(
         F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks")
     )
-    length, total, asking = usable.agg(F.max(F.size("vector")), F.count("*"), F.count_if("asks")).first()
+    lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("total"), F.count_if("asks").alias("asking"))
+    parts = [
+        _nearest_of_length(usable.where(F.size("vector") == length), length, total, asking, k, scale)
+        for length, total, asking in lengths.where("asking > 0 and total > 1").orderBy("length").collect()
+    ]
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    return reduce(DataFrame.union, parts) if parts else none
+
+
+def _nearest_of_length(usable: DataFrame, length: int, total: int, asking: int, k: int, scale: float) -> DataFrame:
+    """``nearest`` for ``total`` vectors of one length, of which ``asking`` are queries."""
+    spark = usable.sparkSession
     schema = "query_id long, vec_id long, score long"
-    if not asking:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    usable = usable.where(F.size("vector") == length)
 
     def taken(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         found = rows.select("id", "vector").toArrow().combine_chunks().to_batches()
