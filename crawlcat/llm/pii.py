@@ -94,18 +94,41 @@ _DIGIT_OF = {word: digit for digit, words in _DIGIT_WORDS.items() for word in wo
 _ONE_DIGIT = rf"(?:{'|'.join(sorted(_DIGIT_OF, key=len, reverse=True))}|[0-9])"
 # At least four in a row, one of them a word: fewer are ordinary prose.
 _SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_ONE_DIGIT}(?:[ ,-]+{_ONE_DIGIT}){{3,}}\b", re.IGNORECASE)
-_SPELLED_HINT = re.compile(
-    r"\b(?:one|two|three|four|five|eight|nine|zwei|drei|vier|neun|cuatro|cinco|ocho|deux|trois|huit|neuf)\b",
-    re.IGNORECASE,
-)
+_DIGIT_WORD = rf"(?:{'|'.join(sorted(_DIGIT_OF, key=len, reverse=True))})"
+# Hints are looked for in lower-case text, which is much faster than ignoring case.
+_SPELLED_HINT = re.compile(rf"\b(?:{_DIGIT_WORD}[ ,-]+{_ONE_DIGIT}|[0-9][ ,-]+{_DIGIT_WORD})")
+# Between four numbers, a dot may be a word, and up to three digits may be spelled.
+_DOT_WORDS = ("dot", "punkt", "punto", "point")
+_SHORT_NUMBER = rf"(?:[0-9]{{1,3}}|{_DIGIT_WORD}(?:[ -]+{_ONE_DIGIT}){{0,2}})"
+_DOT = rf"(?:\s+(?:{'|'.join(_DOT_WORDS)})\s+|\.)"
+_DOTTED = re.compile(rf"\b{_SHORT_NUMBER}(?:{_DOT}{_SHORT_NUMBER}){{3}}\b", re.IGNORECASE)
+_DOTTED_HINT = re.compile(rf"(?:dot|p(?:unkt|unto|oint))\s+{_ONE_DIGIT}|\.{_DIGIT_WORD}")
+_DOTTED_PART = re.compile(r"\.|[^\W_]+")
 _TOKEN = re.compile(r"[^\W_]+")
 
 _BRACKETED = re.compile(r"\s*(?:[(\[{<]\s*(at|dot|punkt|punto|point|@|\.)\s*[)\]}>])\s*", re.IGNORECASE)
-# Bare words count only in the whole shape "name at host dot domain", with a common domain ending.
+# Domain endings: all country codes, and common others that seldom follow "dot" in prose.
+_ENDINGS = """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd
+    cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge
+    gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh
+    ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw
+    mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb
+    sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk
+    us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+    com org net edu gov mil int info biz name pro aero coop museum jobs mobi tel cat asia app dev blog shop store online
+    site website tech cloud xyz email digital software agency media news academy berlin hamburg wien paris london nyc
+""".split()
+# Bare words count only in the whole shape "name at host dot ending".  Country codes that are
+# also English words end no address after "the" and the like.  After a host of several
+# parts, any word but "dot" can be the ending.
 _WORDED = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:\s+dot\s+[A-Za-z0-9._%+-]+)*(?:\s+at\s+|\s*@\s*)"
-    r"[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*?\s+dot\s+"
-    r"(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|us|ca|au)(?:\s+dot\s+[a-z]{2})?(?![A-Za-z0-9])",
+    r"(?!(?:the|a|an|this|that|each|every|one|my|your|his|her|its|our|their)\s+dot\s+"
+    r"(?:am|as|at|be|by|do|in|is|me|my|no|so|to)\b)"
+    r"(?:[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*?\s+dot\s+"
+    rf"(?:{'|'.join(_ENDINGS)})(?:\s+dot\s+[a-z]{{2}})?(?![A-Za-z0-9])"
+    r"|(?:(?!dot\b)[A-Za-z0-9-]+(?:\s+dot\s+|\.)){2,}(?!dot\b)[a-z]{2,}(?![A-Za-z0-9]))",
     re.IGNORECASE,
 )
 _WORDED_PART = re.compile(r"\s+(at|dot|@)\s+", re.IGNORECASE)
@@ -144,12 +167,27 @@ def _join_worded(text: str) -> Iterator[Edit]:
                 yield m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else "."
 
 
+def _join_numbers(text: str) -> Iterator[Edit]:
+    """Four numbers up to 255 with worded dots or spelled digits become an address."""
+    if not _DOTTED_HINT.search(text.lower()):
+        return
+    for group in _DOTTED.finditer(text):
+        edits, last = [], group.start()
+        for m in _DOTTED_PART.finditer(text, *group.span()):
+            word = m[0].lower()
+            edits.append((last, m.end(), "." if word in _DOT_WORDS else _DIGIT_OF.get(word, word)))
+            last = m.end()
+        address = "".join(new for *_, new in edits)
+        if address != group[0] and all(int(part) <= 255 for part in address.split(".")):
+            yield from edits
+
+
 def _digits(text: str) -> Iterator[Edit]:
     """Runs of spelled digits become digits; a leading "plus" becomes +."""
-    if not _SPELLED_HINT.search(text):
+    if not _SPELLED_HINT.search(text.lower()):
         return
     for run in _SPELLED.finditer(text):
-        if run[0][0].isdigit() and not _SPELLED_HINT.search(run[0]):
+        if run[0][0].isdigit() and not _SPELLED_HINT.search(run[0].lower()):
             continue
         last = run.start()
         for m in _TOKEN.finditer(text, *run.span()):
@@ -162,6 +200,7 @@ TRANSDUCERS: tuple[Callable[[str], Iterable[Edit]], ...] = (
     _fold_letters,
     _join_addresses,
     _join_worded,
+    _join_numbers,
     _digits,
 )
 

@@ -54,7 +54,26 @@ def test_disguises_map_back_to_the_source():
     assert hidden("ｊａｎｅ＠example.com") == [("email", "ｊａｎｅ＠example.com")]
 
 
+def test_worded_numbers_and_any_ending():
+    # Made-up addresses and numbers.
+    for text in (
+        "192 dot 168 dot 1 dot 7",
+        "one nine two (dot) one six eight (dot) one (dot) seven",
+        "one nine two dot 168 dot one dot seven",
+        "10.zero.zero.seven",
+    ):
+        assert hidden(f"host {text}, port") == [("ip", text)]
+    for ending in ("ch", "pl", "se", "jp", "in", "com", "co dot uk", "museum"):
+        text = f"jane at mail dot example dot {ending}"
+        assert hidden(f"or {text}.") == [("email", text)]
+        assert hidden(f"or jane at example dot {ending}.") == [("email", f"jane at example dot {ending}")]
+    for spelled in ("plus " + "six seven zero " * 3 + "six", "plus " + "eins sechs uno seis " * 3 + "uno"):
+        assert hidden(f"call {spelled}, please") == [("phone", spelled)]
+
+
 def test_prose_is_left_alone():
+    for text in ("look at the dot in it", "1. 2. 3. 4. go", "one. two. three. four.", "looking at polka dot dresses"):
+        assert pii.find_spans(text) == ([], [])
     for text in ("look at the dot on it", "one two three, go at once", "meet at noon dot dot dot", ""):
         assert pii.find_spans(text) == ([], [])
         assert pii.mask(text) == text
