@@ -60,7 +60,7 @@ _CONTAINERS = frozenset(
     "article aside blockquote details dialog div dl figure footer form header main menu nav ol section table ul".split()
 )
 _BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
-# Words in a class, id or role that mark everything inside as not the article.
+# A class, id or role made of these words marks everything inside as not the article.
 _BOILERPLATE_NAMES = frozenset(
     """
     ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
@@ -69,6 +69,22 @@ _BOILERPLATE_NAMES = frozenset(
     sponsored subscribe toolbar widget
     """.split()
 )
+# Words that may stand beside them in such a name: "comments-area" is comments, "has-sidebar" no sidebar.
+_NEUTRAL_NAMES = frozenset(
+    """
+    area bar block bottom box button buttons container form global google group holder icons inner items left links list
+    main media message module notice outer overlay page panel placeholder posts primary right secondary section site slot
+    text top unit wrap wrapper
+    """.split()
+)
+# Parts with prose of their own, which can be longer than the article's.
+_OWN_PROSE_TAGS = frozenset("nav footer menu dialog".split())
+_OWN_PROSE_NAMES = frozenset(
+    """
+    ad ads adv advert adverts advertisement advertising comment comments consent contentinfo cookie cookies copyright
+    disqus footer gdpr replies respond
+    """.split()
+)
 
 
 @dataclass
@@ -79,22 +95,68 @@ class Block:
     excluded: bool
     section: int
     listed: bool
+    #: Numbers of the containers that exclude the block; 0 is one that does so in any case.
+    wrappers: tuple[int, ...] = ()
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _BOILERPLATE_TAGS or (tag == "header" and not in_article):
+def _exclusion(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether a container is boilerplate: True in any case, None unless it holds the article."""
+    if tag in _OWN_PROSE_TAGS:
         return True
+    likely = tag in _BOILERPLATE_TAGS or (tag == "header" and not in_article)
     if "=" not in attributes and "hidden" not in attributes:
-        return False
-    names = " ".join("".join(m.groups("")) for m in _NAMES.finditer(attributes)).lower()
-    return bool(_HIDDEN.search(attributes)) or not _BOILERPLATE_NAMES.isdisjoint(_PART.findall(names))
+        return None if likely else False
+    if _HIDDEN.search(attributes):
+        return True
+    if tag not in ("article", "main"):
+        for m in _NAMES.finditer(attributes):
+            for name in "".join(m.groups("")).lower().split():
+                words = set(_PART.findall(name))
+                if (marks := words & _BOILERPLATE_NAMES) and words - marks <= _NEUTRAL_NAMES:
+                    if marks & _OWN_PROSE_NAMES:
+                        return True
+                    likely = True
+    return None if likely else False
+
+
+def _readmit(found: list[Block]) -> None:
+    """Let blocks be judged by themselves where the containers that exclude them hold the article.
+
+    Such a container has most of the page's prose, or the only article element and
+    more prose than stands outside of all excluded containers.  Where an article element
+    has text outside of them, only containers within such elements can hold the article.
+    """
+    if not any(block.wrappers and 0 not in block.wrappers for block in found):
+        return
+    article_free = any(block.article and not block.wrappers for block in found)
+    total = free = 0
+    inside: dict[int, int] = {}
+    articles: set[int] = set()
+    for block in found:
+        if 0 in block.wrappers or (article_free and not block.article) or block.link_share > LINKED or not _is_prose(block.text):
+            continue
+        size = len(block.text)
+        total += size
+        if not block.wrappers:
+            free += size
+        for wrapper in block.wrappers:
+            inside[wrapper] = inside.get(wrapper, 0) + size
+            if block.article:
+                articles.add(wrapper)
+    admitted = {
+        wrapper
+        for wrapper, size in inside.items()
+        if 2 * size > total or (wrapper in articles and not article_free and size > free)
+    }
+    for block in found:
+        block.excluded = not admitted.issuperset(block.wrappers)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's non-empty blocks, in order, with what is known about each."""
     found: list[Block] = []
-    # Open containers: tag, inside an article, excluded, section number.
-    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    # Open containers: tag, inside an article, excluding containers, section number.
+    stack: list[tuple[str, bool, tuple[int, ...], int]] = [("", False, (), 0)]
     pieces: list[str] = []
     linked = breaks = sections = 0
     in_link = listed = False
@@ -104,9 +166,9 @@ def blocks(page: str) -> list[Block]:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                _, article, excluded, section = stack[-1]
+                _, article, wrappers, section = stack[-1]
                 share = linked / max(sum(map(len, pieces)), 1)
-                found.append(Block(text, share, article, excluded, section, listed))
+                found.append(Block(text, share, article, bool(wrappers), section, listed, wrappers))
             pieces.clear()
         linked = breaks = 0
 
@@ -139,31 +201,37 @@ def blocks(page: str) -> list[Block]:
             listed = tag == "li" and not closing
             if tag in _CONTAINERS:
                 if not closing:
-                    _, article, excluded, section = stack[-1]
-                    excluded = excluded or _is_boilerplate(tag, m["attributes"], article)
-                    if tag in ("article", "main", "section") or excluded != stack[-1][2]:
+                    _, article, wrappers, section = stack[-1]
+                    excluded = False if 0 in wrappers else _exclusion(tag, m["attributes"], article)
+                    if tag in ("article", "main", "section") or excluded is not False:
                         sections += 1
                         section = sections
-                    stack.append((tag, article or tag in ("article", "main"), excluded, section))
+                    if excluded is not False:
+                        wrappers = (0,) if excluded else (*wrappers, section)
+                    stack.append((tag, article or tag in ("article", "main"), wrappers, section))
                 elif any(tag == name for name, *_ in stack):
                     while stack.pop()[0] != tag:
                         pass
     add(page[done:])
     end_block()
+    _readmit(found)
     return found
 
 
+def _is_prose(text: str) -> bool:
+    if len(text) < LONG:
+        return False
+    words = [w.strip(".,;:!?\"'()") for w in text.lower().split()]
+    return sum(w in STOP_WORDS for w in words) >= PROSE * len(words)
+
+
 def _decide(block: Block) -> bool | None:
     """First pass: True for article text, False for the rest, None if it can't be told."""
     if block.excluded:
         return False
     if block.link_share > LINKED and (block.listed or not block.article):
         return False
-    if len(block.text) >= LONG:
-        words = [w.strip(".,;:!?\"'()") for w in block.text.lower().split()]
-        if sum(w in STOP_WORDS for w in words) >= PROSE * len(words):
-            return True
-    return None
+    return True if _is_prose(block.text) else None
 
 
 def classify(found: list[Block]) -> list[bool]:

@@ -66,6 +66,23 @@ def test_article_without_its_surroundings():
     assert main_text.main_text(page) == f"A & B\n{prose}\nYes.\na bc d"
 
 
+def test_wrappers_of_the_article_are_kept():
+    prose = "The fox is in the house of the dog and it was not on the roof for a day."
+    other = f"<div class='comments-area'>{prose * 9}</div><div class='sidebar left'>{prose}</div>"
+    for tag, attributes in (
+        ("div", "class='layout has-sidebar'"),
+        ("main", "class='no-comments'"),
+        ("main", "class='widget'"),
+        ("section", "id='related-work'"),
+        ("div", "class='widget'"),
+        ("form", "action='/'"),
+    ):
+        page = f"<{tag} {attributes}><p>{prose}</p><p>{prose}</p><div class=ad>{prose[:70]}</div></{tag}>"
+        assert main_text.main_text(page + other.replace("sidebar left", "comment")) == f"{prose}\n{prose}", attributes
+    page = f"<div class='widget'><article><p>{prose}{prose}</p></article></div><p>{prose}</p>" + other * 2
+    assert main_text.main_text(page) == f"{prose}{prose}\n{prose}"
+
+
 def test_short_blocks_follow_their_neighbours():
     prose = "The fox is in the house of the dog and it was not on the roof for a day."
     page = f"<div><p>{prose}</p><p>Yes.</p></div><div><a href=x>Home</a></div><div>Top</div>"
