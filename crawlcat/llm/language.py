@@ -191,12 +191,17 @@ def keep_known_languages(df: DataFrame) -> DataFrame:
     """The documents whose text is in a known language, columns unchanged.
 
     What goes are texts without letters and texts unlike every language of the corpus.
+    Each row is judged by itself, whether or not its id is null or repeated.
     """
-    found = identify_documents(df, "doc_id").where(~F.col("accepted")).select("doc_id")
+    # Text, source and mark decide the language, so they name the rows to drop.
+    deciding = {"__text": F.sha2("text", 256), "__source": F.col("source"), "__lang": F.col("lang")}
+    found = identify_documents(df.withColumn("__text", deciding["__text"]), "__text").where(~F.col("accepted"))
     path = scratch_path(df.sparkSession, "unknown-language")
-    found.write.parquet(path)  # its size is then known, so a short list is broadcast
-    unknown = df.sparkSession.read.parquet(path).withColumnRenamed("doc_id", "__id")
-    return df.join(unknown, df["doc_id"].eqNullSafe(unknown["__id"]), "left_anti")
+    # Once written, its size is known, so a short list is broadcast.
+    found.select("__text", F.col("source").alias("__source"), F.col("lang").alias("__lang")).distinct().write.parquet(path)
+    unknown = df.sparkSession.read.parquet(path)
+    same = reduce(lambda a, b: a & b, (value.eqNullSafe(unknown[name]) for name, value in deciding.items()))
+    return df.join(unknown, same, "left_anti")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

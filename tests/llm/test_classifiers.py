@@ -51,6 +51,13 @@ def test_nothing_is_rejected_without_marks(spark):
     assert language.keep_known_languages(docs.withColumn("lang", F.lit("und"))).count() == 2
 
 
+def test_rejected_rows_leave_others_of_their_id(spark):
+    prose = "the cat of the house is in the garden and it was not on the roof "
+    rows = [(None, prose * 3, "en", "a"), (None, "", "en", "a"), (None, None, None, None), (4, prose, "en", "a"), (4, "12", "en", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.text for r in language.keep_known_languages(docs).collect()) == [prose, prose * 3]
+
+
 def test_pages_agree_with_their_declared_language(spark, sf01):
     found = language.page_languages(spark, sf01)
     assert found.where("declared = language").count() > 0.98 * found.count()
