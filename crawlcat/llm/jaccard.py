@@ -26,6 +26,9 @@ PERCENT = 85
 #: Counters of shingle frequencies.  They only decide the order, so collisions cost time, not results.
 COUNTERS = 1 << 20
 _BLOCK = 1 << 12
+#: Bits that mark texts to be read again.  More texts than they can tell apart cost time, not results.
+MARKS = 1 << 26
+_MARK_BLOCK = 1 << 18
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SPACE = re.compile(rb"[\x20\t-\r]")
@@ -122,28 +125,28 @@ def shingle_prints(df: DataFrame, key: str, text: str, width: int, percent: int)
     """What the join needs of each document.
 
     ``size`` of its set, ``node`` (the set's digest), ``bits`` (its parity bits), ``prefix``, ``grp``
-    (digest of size and prefix) and ``hash`` of the text.
+    (digest of size and prefix) and ``row`` (hash of key and text).
     """
     shared = df.sparkSession.sparkContext.broadcast(shingle_frequencies(df, text, width))
 
     def start():
         classes = shared.value
 
-        def each(k: object, t: str | None, h: int) -> list[tuple]:
+        def each(k: object, t: str | None, row: int) -> list[tuple]:
             hashes = shingle_set(t, width)
             if not len(hashes):
-                return [(k, h, 0, None, None, None, None)]
+                return [(k, row, 0, None, None, None, None)]
             order = np.lexsort((hashes, classes[_counter(hashes)]))
             prefix = hashes[order[: prefix_length(len(hashes), percent)]]
             group = _long(xxh3_64_intdigest(prefix.tobytes(), len(hashes)))
             node = xxh3_128_digest(hashes.tobytes())
-            return [(k, h, len(hashes), node, group, parity_bits(hashes), prefix.view(np.int64).tolist())]
+            return [(k, row, len(hashes), node, group, parity_bits(hashes), prefix.view(np.int64).tolist())]
 
         return each
 
     kind = dict(df.dtypes)[key]
-    schema = f"`{key}` {kind}, hash long, size long, node binary, grp long, bits array<long>, prefix array<long>"
-    return map_rows(df.select(key, text, F.xxhash64(text)), schema, start)
+    schema = f"`{key}` {kind}, row long, size long, node binary, grp long, bits array<long>, prefix array<long>"
+    return map_rows(df.select(key, text, F.xxhash64(key, text)), schema, start)
 
 
 def _shared_tokens(groups: DataFrame) -> DataFrame:
@@ -191,13 +194,52 @@ def _may_be_alike(a: str, b: str, percent: int) -> Column:
     return differing <= sizes[0] + sizes[1] - 2 * _least_overlap(*sizes, percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar."""
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(a, b)``: nodes of the pairs whose shingle sets are similar.  ``texts`` has ``row`` and ``text``."""
+    a, b = F.struct("a.node", "a.row"), F.struct("b.node", "b.row")
+    pairs = stored(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "candidate-pairs")
+    nodes = pairs.select("a.*").union(pairs.select("b.*")).distinct()
+    sets = stored(nodes.join(_shingle_sets(texts, nodes, width), "row").select("node", "hashes"), "candidate-sets")
     left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("own"))
     right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("other"))
     common = F.size(F.array_intersect("own", "other"))
     union = F.size("own") + F.size("other") - common
-    return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * percent).select("a", "b")
+    both = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).join(left, "a").join(right, "b")
+    return stored(both.where(common * 100 >= union * percent).select("a", "b"), "links")
+
+
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``(row, hashes)`` of the texts whose ``row`` is wanted, and of a few others.
+
+    Marks of the wanted rows, a fixed number of bits, spare most other texts the way through a shuffle.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at in batch.column(0).to_pylist():
+                blocks.setdefault(at // _MARK_BLOCK, np.zeros(_MARK_BLOCK, bool))[at % _MARK_BLOCK] = True
+        for block, marks in blocks.items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "marks": [np.packbits(marks).tobytes()]})
+
+    at = F.pmod("row", F.lit(MARKS))
+    packed = wanted.select(at.alias("at")).repartition(F.floor(F.col("at") / _MARK_BLOCK)).mapInArrow(pack, "block int, marks binary")
+    marks = np.zeros((MARKS // _MARK_BLOCK, _MARK_BLOCK // 8), np.uint8)
+    for found in packed.collect():  # MARKS bits in all
+        marks[found.block] = np.frombuffer(found.marks, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    def start():
+        marks = shared.value
+
+        def each(row: int, text: str) -> list[tuple]:
+            at = row % MARKS
+            marked = marks[at >> 3] >> (7 - (at & 7)) & 1
+            return [(row, shingle_set(text, width).view(np.int64).tolist())] if marked else []
+
+        return each
+
+    return map_rows(texts.select("row", "text"), "row long, hashes array<long>", start).dropDuplicates(["row"])
 
 
 def similar_documents(
@@ -217,24 +259,25 @@ def similar_documents(
     filled = prints.where("size > 0")
     groups = filled.select("grp", "size", "prefix").dropDuplicates(["grp", "size"])
     members = stored(
-        filled.groupBy("node", "grp", "size", "bits").agg(F.min(F.struct(key, "hash")).alias("text")), "shingle-sets"
+        filled.groupBy("node", "grp", "size", "bits").agg(F.min(key).alias("least"), F.min("row").alias("row")),
+        "shingle-sets",
     )
     tokens = stored(_shared_tokens(groups), "shared-shingles")
-    sets = stored(_candidate_sets(df, key, text, shingle, members, tokens), "candidate-sets")
+    texts = df.where(F.col(text).isNotNull()).select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     # First comparison: every member with one of its own group, and with one of the group that
     # has fewest rarer shingles before a common one.
     hubs = tokens.groupBy("token").agg(F.min(F.struct("pos", "size", "grp")).alias("hub"))
     near = _may_match(F.col("size"), F.col("pos"), F.col("hub.size"), F.col("hub.pos"), percent)
     star = tokens.join(hubs, "token").where(near).select("grp", F.col("hub.grp").alias("hub")).distinct()
-    one = members.groupBy("grp").agg(F.min(F.struct("node", "size", "bits")).alias("b")).withColumnRenamed("grp", "hub")
-    rows = members.select("grp", F.struct("node", "size", "bits").alias("a"))
+    one = members.groupBy("grp").agg(F.min(F.struct("node", "row", "size", "bits")).alias("b")).withColumnRenamed("grp", "hub")
+    rows = members.select("grp", F.struct("node", "row", "size", "bits").alias("a"))
     own = members.select("grp", F.col("grp").alias("hub")).distinct()
     pairs = rows.join(star.union(own).distinct(), "grp").join(one, "hub").where("a.node != b.node")
-    first = stored(_verified(_nodes(pairs.where(_may_be_alike("a", "b", percent))), sets, percent), "links")
+    first = _similar_pairs(pairs.where(_may_be_alike("a", "b", percent)), texts, shingle, percent)
     # Second comparison: members of groups that share a shingle but aren't in one component yet.
     roots = connected_components(first)
     placed = stored(
-        members.join(roots, "node", "left").select("node", "grp", "size", "bits", F.coalesce("root", "node").alias("root")),
+        members.join(roots, "node", "left").select("node", "row", "grp", "size", "bits", F.coalesce("root", "node").alias("root")),
         "first-components",
     )
     whole = placed.groupBy("grp").agg(F.min("root").alias("root"), F.max("root").alias("last"), F.count("*").alias("n"))
@@ -248,38 +291,19 @@ def similar_documents(
     across = x.join(y, F.col("x.token") == F.col("y.token")).where(near & other)
     across = across.select(F.least("x.grp", "y.grp").alias("grp"), F.greatest("x.grp", "y.grp").alias("hub"))
     split = whole.where("root is null").select("grp", F.col("grp").alias("hub"))
-    rows = placed.select("grp", "root", F.struct("node", "size", "bits").alias("a"))
-    others = placed.select(F.col("grp").alias("hub"), F.col("root").alias("root_b"), F.struct("node", "size", "bits").alias("b"))
+    rows = placed.select("grp", "root", F.struct("node", "row", "size", "bits").alias("a"))
+    others = placed.select(F.col("grp").alias("hub"), F.col("root").alias("root_b"), F.struct("node", "row", "size", "bits").alias("b"))
     pairs = rows.join(across.union(split).distinct(), "grp").join(others, "hub").where("root != root_b")
     pairs = pairs.where(((F.col("grp") != F.col("hub")) | F.expr("a.node < b.node")) & _may_be_alike("a", "b", percent))
-    second = _verified(_nodes(pairs), sets, percent)
+    second = _similar_pairs(pairs, texts, shingle, percent)
     found = connected_components(first.union(second))
-    member = members.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.col(f"text.{key}").alias("least"))
+    member = members.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
     smallest = member.groupBy("root").agg(F.min("least").alias("component"))
     of_node = stored(member.join(smallest, "root").select("node", "component"), "components")
     empty = prints.where("size = 0").select(key, "size", F.col(key).alias("component"))
     return filled.join(of_node, "node").select(key, "size", "component").union(empty)
 
 
-def _nodes(pairs: DataFrame) -> DataFrame:
-    a, b = F.col("a.node"), F.col("b.node")
-    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-
-
-def _candidate_sets(df: DataFrame, key: str, text: str, width: int, members: DataFrame, tokens: DataFrame) -> DataFrame:
-    """``(node, hashes)`` of every set whose group shares a shingle or has several members."""
-    crowded = members.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
-    wanted = members.join(crowded.union(tokens.select("grp")).distinct(), "grp", "left_semi")
-    wanted = wanted.select("node", F.col(f"text.{key}").alias("its_key"), F.col("text.hash").alias("its_hash"))
-    texts = df.select(F.col(key).alias("k"), F.col(text).alias("t")).where(F.col("t").isNotNull())
-    found = texts.join(wanted, (F.xxhash64("t") == F.col("its_hash")) & F.col("k").eqNullSafe(F.col("its_key")))
-    return map_rows(
-        found.select("node", "t").dropDuplicates(["node"]),
-        "node binary, hashes array<long>",
-        lambda: lambda node, t: [(node, shingle_set(t, width).view(np.int64).tolist())],
-    )
-
-
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of shingles and component of similar documents, for every document."""
     found = similar_documents(documents(spark, data_dir))
