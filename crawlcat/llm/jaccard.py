@@ -12,9 +12,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest, xxh64_intdigest
 
 from crawlcat.llm.components import connected_components
@@ -108,13 +110,27 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def parity_bits(hashes: np.ndarray) -> list[int]:
-    """256 bits, each the parity of the elements that fall on it, as four signed longs.
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """Bits, at least half as many as elements, each the parity of the elements that fall on it.
 
-    Two sets differ in at least as many elements as their bits differ.
+    Two sets differ in at least as many elements as their bits differ.  The number of bits is a
+    power of two from 256 on.
     """
-    odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+    count = max(256, 1 << (len(hashes) // 2).bit_length())
+    odd = np.bincount((hashes & np.uint64(count - 1)).astype(np.int64), minlength=count) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+@F.pandas_udf(LongType())
+def differing_bits(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Bits in which two ``parity_bits`` differ, the longer ones folded to the length of the others."""
+
+    def differing(x: bytes, y: bytes) -> int:
+        short = min(len(x), len(y))
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(v, np.uint8).reshape(-1, short)) for v in (x, y))
+        return int(np.bitwise_count(x ^ y).sum())
+
+    return pd.Series([differing(x, y) for x, y in zip(a, b)], dtype="int64")
 
 
 def _long(digest: int) -> int:
@@ -140,12 +156,12 @@ def shingle_prints(df: DataFrame, key: str, text: str, width: int, percent: int)
             prefix = hashes[order[: prefix_length(len(hashes), percent)]]
             group = _long(xxh3_64_intdigest(prefix.tobytes(), len(hashes)))
             node = xxh3_128_digest(hashes.tobytes())
-            return [(k, row, len(hashes), node, group, parity_bits(hashes), prefix.view(np.int64).tolist())]
+            return [(k, row, len(hashes), node, group, parity_bits(hashes).tobytes(), prefix.view(np.int64).tolist())]
 
         return each
 
     kind = dict(df.dtypes)[key]
-    schema = f"`{key}` {kind}, row long, size long, node binary, grp long, bits array<long>, prefix array<long>"
+    schema = f"`{key}` {kind}, row long, size long, node binary, grp long, bits binary, prefix array<long>"
     return map_rows(df.select(key, text, F.xxhash64(key, text)), schema, start)
 
 
@@ -187,24 +203,19 @@ def _may_match(size_a: Column, pos_a: Column, size_b: Column, pos_b: Column, per
     return near & (F.least(size_a - pos_a, size_b - pos_b) >= _least_overlap(size_a, size_b, percent))
 
 
-def _may_be_alike(a: str, b: str, percent: int) -> Column:
-    """Whether the parity bits of two sets allow them to be similar."""
-    differing = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(4)), F.lit(0))
-    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
-    return differing <= sizes[0] + sizes[1] - 2 * _least_overlap(*sizes, percent)
-
-
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``(a, b)``: nodes of the pairs whose shingle sets are similar.  ``texts`` has ``row`` and ``text``."""
+    sizes = F.col("a.size"), F.col("b.size")
+    allowed = sizes[0] + sizes[1] - 2 * _least_overlap(*sizes, percent)
+    alike = pairs.withColumn("differing", differing_bits("a.bits", "b.bits")).where(F.col("differing") <= allowed)
     a, b = F.struct("a.node", "a.row"), F.struct("b.node", "b.row")
-    pairs = stored(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "candidate-pairs")
-    nodes = pairs.select("a.*").union(pairs.select("b.*")).distinct()
-    sets = stored(nodes.join(_shingle_sets(texts, nodes, width), "row").select("node", "hashes"), "candidate-sets")
-    left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("own"))
-    right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("other"))
-    common = F.size(F.array_intersect("own", "other"))
-    union = F.size("own") + F.size("other") - common
-    both = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).join(left, "a").join(right, "b")
+    links = stored(alike.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "candidate-pairs")
+    ends = links.select(F.explode(F.array("a", "b")).alias("end"), F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    sets = _shingle_sets(texts, ends.select("end.row").distinct(), width)
+    # Both sets of each pair.
+    both = ends.withColumn("row", F.col("end.row")).join(sets, "row").groupBy("a", "b").agg(F.collect_list("hashes").alias("sets"))
+    common = F.size(F.array_intersect(F.col("sets")[0], F.col("sets")[1]))
+    union = F.size(F.col("sets")[0]) + F.size(F.col("sets")[1]) - common
     return stored(both.where(common * 100 >= union * percent).select("a", "b"), "links")
 
 
@@ -259,7 +270,9 @@ def similar_documents(
     filled = prints.where("size > 0")
     groups = filled.select("grp", "size", "prefix").dropDuplicates(["grp", "size"])
     members = stored(
-        filled.groupBy("node", "grp", "size", "bits").agg(F.min(key).alias("least"), F.min("row").alias("row")),
+        filled.groupBy("node", "grp", "size").agg(
+            F.min(key).alias("least"), F.min("row").alias("row"), F.min("bits").alias("bits")
+        ),
         "shingle-sets",
     )
     tokens = stored(_shared_tokens(groups), "shared-shingles")
@@ -273,7 +286,7 @@ def similar_documents(
     rows = members.select("grp", F.struct("node", "row", "size", "bits").alias("a"))
     own = members.select("grp", F.col("grp").alias("hub")).distinct()
     pairs = rows.join(star.union(own).distinct(), "grp").join(one, "hub").where("a.node != b.node")
-    first = _similar_pairs(pairs.where(_may_be_alike("a", "b", percent)), texts, shingle, percent)
+    first = _similar_pairs(pairs, texts, shingle, percent)
     # Second comparison: members of groups that share a shingle but aren't in one component yet.
     roots = connected_components(first)
     placed = stored(
@@ -294,7 +307,7 @@ def similar_documents(
     rows = placed.select("grp", "root", F.struct("node", "row", "size", "bits").alias("a"))
     others = placed.select(F.col("grp").alias("hub"), F.col("root").alias("root_b"), F.struct("node", "row", "size", "bits").alias("b"))
     pairs = rows.join(across.union(split).distinct(), "grp").join(others, "hub").where("root != root_b")
-    pairs = pairs.where(((F.col("grp") != F.col("hub")) | F.expr("a.node < b.node")) & _may_be_alike("a", "b", percent))
+    pairs = pairs.where((F.col("grp") != F.col("hub")) | F.expr("a.node < b.node"))
     second = _similar_pairs(pairs, texts, shingle, percent)
     found = connected_components(first.union(second))
     member = members.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
