@@ -5,8 +5,9 @@ higher-order array functions), so it runs inside whole-stage code generation
 on the executors with no Python round trip.  The HTML is hand-written and
 dirty, so the rules follow what a forgiving HTML parser does:
 
-* comments and the bodies of ``<script>``/``<style>`` elements are removed
-  first, whichever starts earlier winning;
+* a document is read once, from left to right, as comments, ``<script>``/``<style>``
+  elements, tags and text, so that markup inside an attribute value, a comment
+  or a script is never taken for markup;
 * tag and attribute names ignore case, attribute values may be double-,
   single- or unquoted;
 * an anchor's text is the concatenation of its text nodes, each stripped of
@@ -26,13 +27,23 @@ from pyspark.sql import functions as F
 # parts take long values in one step, so tags of any length fit the regex stack.
 _REST = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+|["'])*+"""
 
-# Comments and script/style elements, removed before anything else.  An
-# unterminated comment or script runs to the end of the document.
-HIDDEN_RE = rf"(?is)<!--.*?(?:-->|$)|<(script|style)\b{_REST}>.*?(?:</\1\s*>|$)"
+# What separates text nodes: a comment, a script or style element, or a tag.  What
+# is never closed runs to the end of the document.
+_SCRIPT = rf"<script(?=[\s/>]){_REST}>.*?(?:</script(?=[\s/>]){_REST}>|\z)"
+_HIDDEN = rf"<!--(?:-?>|.*?(?:--!?>|\z))|{_SCRIPT}|{_SCRIPT.replace('script', 'style')}"
+MARKUP_RE = rf"(?is)(?:{_HIDDEN}|<[a-z/!?]{_REST}(?:>|\z))"
+
+
+def _sections_re(tag: str) -> str:
+    """Pattern that cuts a document at the tags of one element.
+
+    Its matches follow each other without gaps.  Group 1 is an opening or closing ``tag``
+    with everything up to the next one; it is empty for the document's start.
+    """
+    own = rf"</?{tag}(?=[\s/>]){_REST}>"
+    other = rf"(?:[^<]++|{_HIDDEN}|(?!{own})<[a-z/!?]{_REST}(?:>|\z)|<(?![a-z/!?]))*+"
+    return rf"(?is)(?:\A{other})?+({own}{other})"
 
-# One anchor open tag (group 1: its attributes) and, by look-ahead, its
-# content up to the next anchor tag, open or closing (group 2).
-ANCHOR_RE = rf"(?is)<a(\s{_REST})?>(?=(.*?)(?:</a\s*>|<a[\s>]|$))"
 
 # One attribute of an open tag: a name, optionally '=' and a double-, single- or unquoted value.
 ATTRIBUTE_RE = r"""[^\s"'>/=]++(?:\s*+=++\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
@@ -62,9 +73,6 @@ def attribute_value(source: Column) -> Column:
     return F.when(source != "", value)
 
 
-# A tag inside anchor content; anything else between tags is text.
-TAG_RE = rf"<[a-zA-Z/!?]{_REST}>"
-
 # A character reference, or a stretch of text without one.
 REFERENCE_RE = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z][a-zA-Z0-9]*+);?+|&|[^&]++"
 
@@ -111,9 +119,14 @@ def decode_entities(c: Column) -> Column:
     return F.when(F.instr(c, "&") > 0, F.array_join(F.transform(parts, decoded), "")).otherwise(c)
 
 
-def visible_html(html: Column) -> Column:
-    """The document with comments and script/style bodies removed."""
-    return F.regexp_replace(html, F.lit(HIDDEN_RE), F.lit(""))
+def _sections(html: Column, tag: str) -> Column:
+    """Parts of a document that start at an opening or closing ``tag``, in order."""
+    return F.regexp_extract_all(html, F.lit(_sections_re(tag)), F.lit(1))
+
+
+def _opening_attributes(section: Column, tag: str) -> Column:
+    """Attribute text of the opening tag that a section starts with, '' for a closing tag."""
+    return F.regexp_extract(section, rf"(?i)\A<{tag}({_REST})>", 1)
 
 
 def has_attribute(attrs: Column, name: str) -> Column:
@@ -130,61 +143,52 @@ def attribute(attrs: Column, name: str) -> Column:
     return attribute_value(attribute_source(attrs, name))
 
 
+def text_nodes(fragment: Column) -> Column:
+    """Array of the raw text nodes of a document or a part of it."""
+    return F.split(fragment, MARKUP_RE)
+
+
 def text_of(fragment: Column) -> Column:
     """Concatenated, stripped, decoded text nodes of an HTML fragment."""
-    nodes = F.split(fragment, TAG_RE)
-    return F.array_join(F.transform(nodes, lambda t: strip_unicode(decode_entities(t))), "")
+    return F.array_join(F.transform(text_nodes(fragment), lambda t: strip_unicode(decode_entities(t))), "")
 
 
 def anchor_parts(html: Column) -> Column:
-    """Array of ``struct(href_source, inner)`` for every ``<a>`` with an href, in document order.
+    """Array of ``struct(href_source, source)`` for every ``<a>`` with an href, in document order.
 
-    ``href_source`` is the whole href attribute as written; its value and the
-    anchor text are computed per anchor after the array is exploded, which
-    keeps each expression small.
+    ``href_source`` is the whole href attribute as written, ``source`` the anchor up to the
+    next anchor tag.  The attribute's value and the anchor's text are computed after the
+    array is exploded, which keeps each expression small.
     """
-    return visible_anchor_parts(visible_html(html))
-
-
-def visible_anchor_parts(visible: Column) -> Column:
-    """:func:`anchor_parts` of a document whose comments and scripts are already removed."""
-    attrs = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 1)
-    inner = F.regexp_extract_all(visible, F.lit(ANCHOR_RE), 2)
-    pairs = F.arrays_zip(
-        F.transform(attrs, lambda a: attribute_source(a, "href")).alias("href_source"),
-        inner.alias("inner"),
+    pairs = F.transform(
+        _sections(html, "a"),
+        lambda s: F.struct(
+            attribute_source(_opening_attributes(s, "a"), "href").alias("href_source"), s.alias("source")
+        ),
     )
     return F.filter(pairs, lambda p: p["href_source"] != "")
 
 
 def first_element(html: Column, tag: str, class_token: str) -> Column:
-    """Content of the first ``<tag>`` element whose class has ``class_token``.
+    """The first ``<tag>`` element whose class has ``class_token``, from its opening tag on.
 
-    Null when there is none.  Elements of the same tag inside it are part of it.
+    Null when there is none.  Elements of the same tag inside it are part of it; one that is
+    never closed runs to the end.
     """
-    pattern = rf"(?is)<{tag}(\s{_REST})?>(?=(.*))"
-    attrs = F.regexp_extract_all(html, F.lit(pattern), 1)
-    inner = F.regexp_extract_all(html, F.lit(pattern), 2)
-    pairs = F.arrays_zip(attrs.alias("attrs"), inner.alias("inner"))
-    hits = F.filter(
-        pairs,
-        lambda p: F.array_contains(
-            F.split(strip_unicode(F.coalesce(attribute(p["attrs"], "class"), F.lit(""))), r"\s+"),
-            class_token,
-        ),
-    )
-    # Pieces between closing tags belong to the element until it has as many closing as open tags.
-    begin = F.struct(F.lit(1).alias("depth"), F.lit("").alias("text"))
 
-    def extend(state: Column, piece: Column) -> Column:
-        depth = state["depth"] - 1 + F.regexp_count(piece, F.lit(rf"(?i)<{tag}[\s>]"))
-        longer = F.struct(depth.alias("depth"), F.concat(state["text"], piece).alias("text"))
-        return F.when(state["depth"] > 0, longer).otherwise(state)
+    def marked(section: Column) -> Column:
+        value = F.coalesce(attribute(_opening_attributes(section, tag), "class"), F.lit(""))
+        return F.array_contains(F.split(strip_unicode(decode_entities(value)), r"(?U)\s+"), class_token)
 
-    rest = F.split(F.try_element_at(hits, F.lit(1))["inner"], rf"(?i)</{tag}\s*>")
-    return F.when(F.size(hits) > 0, F.aggregate(rest, begin, extend)["text"])
+    sections = _sections(html, tag)
+    first = F.array_min(F.transform(sections, lambda s, i: F.when(marked(s), i)))
+    rest = F.slice(sections, first + 1, F.size(sections))
+    # Sections belong to the element until it has as many closing as opening tags.
+    begin = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("taken"))
 
+    def step(state: Column, section: Column) -> Column:
+        depth = state["depth"] + F.when(section.startswith("</"), -1).otherwise(1)
+        closed = (state["depth"] == 0) & (state["taken"] > 0)
+        return F.when(closed, state).otherwise(F.struct(depth.alias("depth"), (state["taken"] + F.when(depth > 0, 1).otherwise(0)).alias("taken")))
 
-def text_nodes(html: Column) -> Column:
-    """Array of the raw text nodes between tags (comments/scripts removed)."""
-    return F.split(visible_html(html), TAG_RE)
+    return F.array_join(F.slice(rest, 1, F.aggregate(rest, begin, step)["taken"]), "")

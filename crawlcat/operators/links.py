@@ -30,26 +30,23 @@ def explode_anchors(
     With ``page_rows`` each page also gives one row at ``PAGE_ROW`` without href and text.
 
     Three narrow steps: explode the anchors of each page, take the raw href
-    and content of each, then decode and flatten them.
+    and source of each, then decode and flatten them.
     """
-    bodies = pages.select(
-        *keep, H.visible_html(F.col("html")).alias("_visible")
-    )
-    anchors = H.visible_anchor_parts(F.col("_visible"))
+    anchors = H.anchor_parts(F.col("html"))
     if page_rows:
-        anchors = F.concat(F.array(F.lit(None).cast("struct<href_source: string, inner: string>")), anchors)
-    parts = bodies.select(*keep, F.posexplode(anchors).alias("pos", "a"))
+        anchors = F.concat(F.array(F.lit(None).cast("struct<href_source: string, source: string>")), anchors)
+    parts = pages.select(*keep, F.posexplode(anchors).alias("pos", "a"))
     raw = parts.select(
         *keep,
         (F.col("pos") + (PAGE_ROW if page_rows else 0)).cast("int").alias("pos"),
         H.attribute_value(F.col("a.href_source")).alias("_href"),
-        F.col("a.inner").alias("_inner"),
+        F.col("a.source").alias("_source"),
     )
     return raw.select(
         *keep,
         "pos",
         H.decode_entities(F.col("_href")).alias("href"),
-        H.text_of(F.col("_inner")).alias("text"),
+        H.text_of(F.col("_source")).alias("text"),
     )
 
 

@@ -30,10 +30,7 @@ def pages_for_items(items) -> F.Column:
 
 def pager_pages(html) -> F.Column:
     """Largest 'page=N' in the hrefs of the first pager block (+1), else null."""
-    visible = H.visible_html(html)
-    block = F.coalesce(
-        H.first_element(visible, "nav", "pager"), H.first_element(visible, "ul", "pager")
-    )
+    block = F.coalesce(H.first_element(html, "nav", "pager"), H.first_element(html, "ul", "pager"))
     hrefs = F.transform(H.anchor_parts(block), lambda a: H.attribute_value(a["href_source"]))
     nums = F.flatten(
         F.transform(hrefs, lambda h: F.regexp_extract_all(h, F.lit(PAGE_PARAM_RE), 1))

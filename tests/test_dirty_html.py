@@ -15,7 +15,7 @@ def anchors(spark, page):
     part = F.explode(H.anchor_parts(F.col("html"))).alias("a")
     rows = spark.createDataFrame([(page,)], "html string").select(part)
     href = H.decode_entities(H.attribute_value(F.col("a.href_source")))
-    return [tuple(r) for r in rows.select(href, H.text_of(F.col("a.inner"))).collect()]
+    return [tuple(r) for r in rows.select(href, H.text_of(F.col("a.source"))).collect()]
 
 
 @pytest.mark.parametrize(
@@ -26,10 +26,18 @@ def anchors(spark, page):
         ("<a href=x>&#38;lt; &#99999999999; &#xE9; &nosuch; &</a>", [("x", "&lt; � é &nosuch; &")]),
         ('<a href=x><img alt="a > b">y</a>', [("x", "y")]),
         ("<a title='href=no' HREF = \"y\" href=z>t</a>", [("z", "t")]),
+        ('<a href=a.csv title="<!-- x">one</a><a href=b.csv>two</a>', [("a.csv", "one"), ("b.csv", "two")]),
+        ('<p title="<script>"><a href=a.csv>one</a><a href=b.csv>two</a>', [("a.csv", "one"), ("b.csv", "two")]),
+        ("<a href=x>R-7 <!-- c --> FY</a>", [("x", "R-7FY")]),
+        ('<img alt="<a href=no>"><a href=x>a<img alt="</a>">b</a>', [("x", "ab")]),
+        ("<!-- <a href=no> --><a href=x>a<script>'</a><a href=no>'</SCRIPT >b", [("x", "ab")]),
+        ("<style>a > b { }</style><scripts><a href=x>t<!--> u</a><!-- open <a href=no>", [("x", "tu")]),
+        ("1 < 2 <a\nhref=x>3 < 4 & 5</a><abbr href=no>z</abbr><a name=no>", [("x", "3 < 4 & 5")]),
+        ("<a href=x>t</a ><a href=no", [("x", "t")]),
         (f"<a href=/{'x' * 1_000_000}>big</a>", [("/" + "x" * 1_000_000, "big")]),
         (f"<a {'b=1 ' * 100_000}href=x>many</a>", [("x", "many")]),
     ],
-    ids=range(7),
+    ids=range(15),
 )
 def test_anchors(spark, page, expected):
     assert anchors(spark, page) == expected
@@ -42,6 +50,19 @@ def test_unclosed_anchors_take_linear_time(spark):
     assert time.perf_counter() - start < 15
 
 
+@pytest.mark.parametrize("part", ["<ul class=x><li>", "<ul><li></ul>", "<b", "<!--", "<a href='", "<script>", "< "])
+def test_repeated_markup_takes_linear_time(spark, part):
+    page = part * 20_000 + "<ul class='x pager'><a href='?page=8'>9</a></ul>"
+    rows = spark.createDataFrame([(page,)], "html string").repartition(1)
+    row = (paging.pager_pages(F.col("html")), paging.item_count(F.col("html")), F.size(H.anchor_parts(F.col("html"))))
+    rows.select(*row).collect()
+    start = time.perf_counter()
+    found = rows.select(*row).first()
+    assert time.perf_counter() - start < 3
+    if part.startswith("<ul"):
+        assert found[0] == 9
+
+
 def test_page_counts(spark):
     pages = [
         "<p>1&nbsp;-&nbsp;10 of 1667</p>",
