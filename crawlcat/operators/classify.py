@@ -4,19 +4,18 @@ The taxonomy is a configuration table of a few dozen keywords.  When its
 row count is at most ``MAX_LITERAL_KEYWORDS`` (checked by counting it), the
 ordered category list is one native expression per link row: one
 ``contains`` test per keyword, no join and no shuffle.  A larger taxonomy is
-broadcast in blocks of bounded size, and the (link, category) pairs are folded
+joined by shared character n-grams, and the (link, category) pairs are folded
 back into an ordered list with one shuffle keyed by the link.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words broadcast at a time when texts are searched for a vocabulary.
-BLOCK_WORDS = 100_000
+# Characters by which texts and words meet, and the largest vocabulary that is broadcast.
+GRAM = 3
+BROADCAST_WORDS = 100_000
 
 # Largest taxonomy (in keyword rows) compiled into a literal expression.
 MAX_LITERAL_KEYWORDS = 2_000
@@ -29,19 +28,41 @@ def keyword_table(rules: DataFrame) -> DataFrame:
     ).dropDuplicates(["category", "keyword_lc"])
 
 
+def _grams(text: F.Column, size: int) -> F.Column:
+    """Distinct substrings of ``size`` characters."""
+    if size == 0:
+        return F.when(text.isNotNull(), F.array(F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
+
+
+def words_by_gram(words: DataFrame, word: str) -> DataFrame:
+    """``words`` with ``_gram``: of each word's n-grams the one that fewest words have.
+
+    Words shorter than ``GRAM`` characters are their own n-gram.
+    """
+    text = F.col(word)
+    own = F.when(F.length(text) >= GRAM, _grams(text, GRAM)).otherwise(F.array(text))
+    grams = words.where(text.isNotNull()).select(word).distinct().select(word, F.explode(own).alias("_gram"))
+    shared = grams.groupBy("_gram").agg(F.count("*").alias("_words"))
+    rarest = grams.join(shared, "_gram").groupBy(word).agg(F.min(F.struct("_words", "_gram")).alias("_rarest"))
+    return words.join(rarest, word).select(*words.columns, "_rarest._gram")
+
+
 def contains_join(texts: DataFrame, text: str, words: DataFrame, word: str) -> DataFrame:
     """Rows of ``texts`` with each row of ``words`` whose ``word`` occurs in ``text``.
 
-    The words are broadcast in blocks of about ``BLOCK_WORDS`` rows, one join
-    per block, so memory stays bounded for a vocabulary of any size.
+    An equi-join: a text meets only the words whose rarest n-gram it contains, and those
+    are looked up in full.  So the cost follows the texts' length and the matches, not
+    texts times words.  A vocabulary of up to ``BROADCAST_WORDS`` rows is broadcast.
     """
-    blocks = -(-words.count() // BLOCK_WORDS) or 1
-    block = F.pmod(F.xxhash64(word), F.lit(blocks))
-    joined = [
-        texts.join(F.broadcast(words.where(block == i)), F.contains(F.col(text), F.col(word)))
-        for i in range(blocks)
-    ]
-    return reduce(DataFrame.unionByName, joined)
+    size = F.least(F.length(word), F.lit(GRAM)).alias("size")
+    counted = words.where(F.col(word).isNotNull()).groupBy(size).count().collect()
+    keyed = words_by_gram(words, word)
+    if sum(row["count"] for row in counted) <= BROADCAST_WORDS:
+        keyed = F.broadcast(keyed)
+    grams = [_grams(F.col(text), row["size"]) for row in counted] or [F.array().cast("array<string>")]
+    met = texts.withColumn("_gram", F.explode(F.flatten(F.array(*grams)))).join(keyed, "_gram")
+    return met.where(F.contains(F.col(text), F.col(word))).drop("_gram")
 
 
 def _probe(links: DataFrame) -> F.Column:

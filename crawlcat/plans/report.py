@@ -34,8 +34,7 @@ def _seed_categories(listings: DataFrame) -> DataFrame:
 def contains_pairs(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """(url, category, size_bytes) for every category code inside a file name.
 
-    The categories are broadcast in blocks of bounded size, so the catalog is
-    never shuffled.
+    File names and categories meet by a shared character n-gram.
     """
     names = catalog.select("url", "size_bytes", F.lower("filename").alias("_name"))
     return contains_join(names, "_name", categories.select("category"), "category").select(

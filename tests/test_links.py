@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from crawlcat.functions import urls as U
 from crawlcat.functions.text import safe_title
-from crawlcat.operators import links
+from crawlcat.operators import classify, links
 from crawlcat.plans import hub, library
 from crawlcat.sources.tables import read_table
 
@@ -137,3 +138,18 @@ def test_url_key_is_md5(spark, sf01):
 def test_library_link_jobs_cover_every_data_link(spark, sf01, name):
     n = getattr(library, name)(spark, sf01).count()
     assert n == library.data_links_library(spark, sf01).count()
+
+
+def test_words_are_found_by_their_rarest_ngram(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abc é🎉\n", k=rng.randrange(30))) for _ in range(300)] + [None, "", "xyz" * 20_000]
+    words = sorted({"".join(rng.choices("abc é🎉", k=rng.randrange(6))) for _ in range(400)}) + ["zxyzx", "abc.", None]
+    left = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    right = spark.createDataFrame([(w, n) for n in (1, 2) for w in words], "w string, n int")
+    expected = sorted((i, w, n) for i, t in enumerate(texts) for n in (1, 2) for w in words if None not in (t, w) and w in t)
+    for limit in (classify.BROADCAST_WORDS, 1):
+        monkeypatch.setattr(classify, "BROADCAST_WORDS", limit)
+        found = classify.contains_join(left, "t", right, "w")
+        assert "NestedLoop" not in found._jdf.queryExecution().toString()
+        assert sorted((r.i, r.w, r.n) for r in found.collect()) == expected
+    assert classify.contains_join(left, "t", right.limit(0), "w").count() == 0

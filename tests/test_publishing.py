@@ -102,7 +102,7 @@ def test_vocabulary_in_blocks_finds_the_same(spark, monkeypatch):
     texts = spark.createDataFrame([("abc",), ("bcd",)], "t string")
     words = spark.createDataFrame([("a",), ("bc",), ("cd",), ("x",)], "w string")
     whole = sorted(map(tuple, classify.contains_join(texts, "t", words, "w").collect()))
-    monkeypatch.setattr(classify, "BLOCK_WORDS", 1)
+    monkeypatch.setattr(classify, "BROADCAST_WORDS", 1)
     assert sorted(map(tuple, classify.contains_join(texts, "t", words, "w").collect())) == whole
     assert whole == [("abc", "a"), ("abc", "bc"), ("bcd", "bc"), ("bcd", "cd")]
 
