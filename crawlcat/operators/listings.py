@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from crawlcat.functions.html import strip_unicode
 from crawlcat.functions.urls import site_root
+from crawlcat.session import materialize
 from crawlcat.sources.tables import usable_fetches
 
 
 # Largest listing-id set sent to every task to filter pages before parsing.
 MAX_BROADCAST_LISTINGS = 1_000_000
 
+# Most superseded fetches sent to every task to drop them from a page scan.
+MAX_BROADCAST_FETCHES = 10_000_000
+
 
 def pages_of(pages: DataFrame, listing_ids: DataFrame) -> DataFrame:
     """Pages of the given listings, filtered before their bodies are parsed.
@@ -74,20 +78,25 @@ def library_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def latest_fetch_keys(pages: DataFrame) -> DataFrame:
-    """(listing_id, page_no, fetch_id) of the latest usable fetch of every page.
+def superseded_fetches(pages: DataFrame) -> DataFrame:
+    """``fetch_id`` of every usable fetch that a later one of the same page replaces.
 
-    Latest by fetched_at, ties broken by the larger fetch_id.  Computed on
-    the narrow key columns only, so page bodies are never shuffled for it.
+    Later is the larger fetched_at, then the larger fetch_id.  Only the narrow key
+    columns are read for it.
     """
+    newest_first = Window.partitionBy("listing_id", "page_no").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
     keys = usable_fetches(pages).select("listing_id", "page_no", "fetched_at", "fetch_id")
-    best = keys.groupBy("listing_id", "page_no").agg(
-        F.max(F.struct("fetched_at", "fetch_id")).alias("best")
-    )
-    return best.select("listing_id", "page_no", F.col("best.fetch_id").alias("fetch_id"))
+    return keys.withColumn("_nth", F.row_number().over(newest_first)).where(F.col("_nth") > 1).select("fetch_id")
 
 
 def latest_usable_pages(pages: DataFrame) -> DataFrame:
-    """The usable page snapshot: one row, the latest usable fetch, per page."""
-    winners = latest_fetch_keys(pages).select("fetch_id")
-    return usable_fetches(pages).join(winners, "fetch_id", "left_semi")
+    """The usable page snapshot: one row, the latest usable fetch, per page.
+
+    Most fetches stay, so the few superseded ones are taken out by a broadcast anti
+    join, and page bodies aren't shuffled.  Only a crawl with more than
+    ``MAX_BROADCAST_FETCHES`` superseded fetches is left to an ordinary join.
+    """
+    old = materialize(superseded_fetches(pages))
+    if old.count() <= MAX_BROADCAST_FETCHES:
+        old = F.broadcast(old)
+    return usable_fetches(pages).join(old, "fetch_id", "left_anti")

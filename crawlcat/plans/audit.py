@@ -257,6 +257,31 @@ def issues_as_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def content_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and SHA-256 of the bytes of every saved data file.
+
+    A path that was saved again counts with its latest bytes.  Files are hashed
+    where they are read; only digests are shuffled.
+    """
+    saved = read_table(spark, data_dir, "data_files").select(
+        "path",
+        F.struct(
+            "saved_at",
+            "file_id",
+            F.octet_length("content").cast("long").alias("length"),
+            F.sha2("content", 256).alias("content_sha256"),
+        ).alias("_saved"),
+    )
+    latest = saved.groupBy("path").agg(F.max("_saved").alias("_saved"))
+    return latest.select("path", "_saved.saved_at", "_saved.length", "_saved.content_sha256")
+
+
+CONTENT_DIGEST_SQL = """
+SELECT path, saved_at, octet_length(content) AS length, sha256(content) AS content_sha256
+FROM data_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY saved_at DESC, file_id DESC) = 1
+"""
+
+
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored files of the seed folders and the store root (files only, not recursive)."""
     files = store_rows(read_table(spark, data_dir, "stored_files"))

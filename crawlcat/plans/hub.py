@@ -255,7 +255,8 @@ def hub_ingest(
     ``categories`` restricts the run to some seed categories; unknown ones
     are reported in ``rejected_categories`` and produce no rows.  With a
     ``store_root`` the current catalog and index are its latest versions, and
-    ``publish=True`` writes the new versions there.
+    ``publish=True`` adds the accepted rows there as new versions; the rows that
+    the store already has aren't written again.
     """
     listings = read_table(spark, data_dir, "listings")
     seeds = LS.hub_seeds(listings)
@@ -317,9 +318,12 @@ def hub_ingest(
     if publish:
         if store_root is None:
             raise ValueError("publishing needs a store_root")
-        result.version = store.publish_together(
-            {CATALOG: new_catalog.drop("is_new"), CHECKSUM_INDEX: new_index}, store_root
-        )
+        names = [CATALOG, CHECKSUM_INDEX]
+        if store.read_together(spark, store_root, names) is None:  # a new store starts from the current tables
+            start = (catalog.select(*CATALOG_COLUMNS), index.select("checksum", "url"))
+            store.publish_together(dict(zip(names, start)), store_root)
+        added = (accepted.select(*CATALOG_COLUMNS), accepted.select("checksum", "url"))
+        result.version = store.publish_together(dict(zip(names, added)), store_root, added=True)
     return result
 
 

@@ -127,14 +127,15 @@ def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest 'page=N' among anchor hrefs of each listing's usable pages."""
     pages = usable_fetches(read_pages(spark, data_dir))
-    anchors = links.explode_anchors(pages, keep=("listing_id",))
-    nums = anchors.select(
-        "listing_id",
-        F.explode(F.regexp_extract_all("href", F.lit(paging.PAGE_PARAM_RE), 1)).alias("n"),
+    # Each page also has a row of its own, so pages without links are counted in the same read.
+    rows = links.explode_anchors(pages, keep=("listing_id", "page_no"), page_rows=True)
+    numbers = F.regexp_extract_all("href", F.lit(paging.PAGE_PARAM_RE), F.lit(1))
+    largest = F.array_max(F.transform(numbers, lambda n: n.try_cast("bigint")))
+    by_page = rows.groupBy("listing_id", "page_no").agg(F.max(largest).alias("largest"))
+    by_listing = by_page.groupBy("listing_id").agg(
+        F.max("largest").alias("max_page_index"), F.count("page_no").alias("pages_seen")
     )
-    top = nums.groupBy("listing_id").agg(F.max(F.col("n").try_cast("bigint")).alias("max_page_index"))
-    seen = pages.groupBy("listing_id").agg(F.countDistinct("page_no").alias("pages_seen"))
-    return top.where(F.col("max_page_index").isNotNull()).join(seen, "listing_id")
+    return by_listing.where(F.col("max_page_index").isNotNull())
 
 
 # -- link classification ---------------------------------------------------------

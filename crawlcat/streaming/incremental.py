@@ -20,14 +20,11 @@ from crawlcat.operators import dedup, links
 from crawlcat.plans.hub import CATALOG, CATALOG_COLUMNS, CHECKSUM_INDEX
 from crawlcat.session import materialize, scratch_path
 from crawlcat.sources import store
-from crawlcat.sources.tables import CRAWLED_PAGES_SCHEMA, FETCHED_FILES_SCHEMA
+from crawlcat.sources.tables import CRAWLED_PAGES_SCHEMA, FETCHED_FILES_SCHEMA, usable_fetches
 
 log = logging.getLogger(__name__)
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -49,23 +46,48 @@ def ingest_pages(spark: SparkSession, source: str, sink: str, checkpoint: str) -
     return spark.read.schema(CRAWLED_PAGES_SCHEMA).parquet(sink)
 
 
-def first_seen_urls(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+SEEN = "seen"
+
+# Most distinct addresses of a batch that are sent to the scan of the history.
+MAX_BROADCAST_URLS = 1_000_000
+
+
+def first_seen_urls(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """All-time first sighting of each resolved hub data link across runs.
 
-    The dedup state lives in the checkpoint and is never expired: a URL seen
-    in any earlier run never appears again.  It grows with the number of URLs,
-    so it is kept in RocksDB on disk; only changes are checkpointed.
+    The addresses seen so far are a table in ``sink``, one version for each batch, and no
+    streaming state is kept.  A batch looks its own addresses up in that table and adds
+    the ones it lacks; the history is scanned, but neither shuffled nor rewritten.
+    A replayed batch finds its version written.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    pages = page_stream(spark, source).where(F.col("fetch_ok") & F.col("html").isNotNull())
-    anchors = links.explode_anchors(pages, keep=("fetch_id", "listing_id", "page_url"))
-    found = links.hub_data_links(anchors).select(
-        U.resolve_rfc3986(F.col("page_url"), F.col("href")).alias("url"), "listing_id", "fetch_id"
+
+    def per_batch(pages: DataFrame, batch_id: int) -> None:
+        session = pages.sparkSession
+        anchors = links.explode_anchors(usable_fetches(pages), keep=("fetch_id", "listing_id", "page_url"))
+        url = U.resolve_rfc3986(F.col("page_url"), F.col("href")).alias("url")
+        found = links.hub_data_links(anchors).select(url, F.struct("fetch_id", "listing_id").alias("_first"))
+        fresh = materialize(found.groupBy("url").agg(F.min("_first").alias("_first")))
+        history = _versions(session, sink, SEEN, batch_id)
+        if history:
+            mine = fresh.select("url")
+            small = mine.count() <= MAX_BROADCAST_URLS
+            seen = session.read.parquet(*history).join(F.broadcast(mine) if small else mine, "url", "left_semi")
+            fresh = fresh.join(seen.select("url"), "url", "left_anti")
+        store.publish(fresh.select("url", "_first.listing_id", "_first.fetch_id"), sink, SEEN, batch_id)
+
+    _run(page_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(per_batch), checkpoint)
+    folders = _versions(spark, sink, SEEN)
+    return spark.read.schema("url string, listing_id long, fetch_id long").parquet(*folders) if folders else (
+        spark.createDataFrame([], "url string, listing_id long, fetch_id long")
     )
-    deduped = found.dropDuplicates(["url"])
-    _run(deduped.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
+
+
+def _versions(spark: SparkSession, root: str, name: str, before: int | None = None) -> list[str]:
+    """Folders of a table's committed versions, or of those before a number."""
+    numbers = store.committed_versions(spark, root, name)
+    return [store.version_folder(spark, root, name, n) for n in numbers if before is None or n < before]
 
 
 ACCEPTED = "accepted"
@@ -122,8 +144,7 @@ def catalog_upsert_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     _run(reader.parquet(source).writeStream.foreachBatch(per_batch), checkpoint)
-    versions = store.committed_versions(spark, store_root, ACCEPTED)
-    paths = [store.version_folder(spark, store_root, ACCEPTED, v) for v in versions]
+    paths = _versions(spark, store_root, ACCEPTED)
     if not paths:
         return spark.createDataFrame(
             [], "url string, checksum string, size_bytes bigint, ordinal bigint, filename string"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from crawlcat.plans import report
-from crawlcat.sources import exports
+from crawlcat.sources import exports, sinks
 from crawlcat.sources.tables import read_table
 
 
@@ -37,3 +39,13 @@ def test_absent_or_corrupt_export_reads_empty(spark, scratch):
         fh.write('{"https://x.org/a.csv": {"filename": "a.csv"')  # made-up truncated export
     assert exports.read_catalog_json(spark, bad).count() == 0
     assert exports.read_checksum_index_json(spark, bad).count() == 0
+
+
+def test_json_documents_are_written_entry_by_entry(spark, scratch):
+    entries = [(g, f'k"{i}', i if i % 3 else None) for g in (1, 2) for i in range(g * 20)]
+    frame = spark.createDataFrame(entries, "g long, k string, v int").repartition(3)
+    ends = spark.createDataFrame([(1, "{", "}"), (2, '{"in": {', "}}"), (3, "{", "}")], "g long, head string, tail string")
+    sinks.write_json_documents(frame, ends, "g", "k", F.struct("v"), f"{scratch}/out")
+    found = {r.g: json.loads(r.json) for r in sinks.read_json_documents(spark, f"{scratch}/out", "g").collect()}
+    want = {g: {k: {"v": v} for h, k, v in entries if h == g} for g in (1, 2)}
+    assert (found[1], found[2]["in"], found[3]) == (want[1], want[2], {})

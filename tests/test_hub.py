@@ -8,6 +8,7 @@ import pytest
 
 from crawlcat.operators import dedup
 from crawlcat.plans import hub
+from crawlcat.sources import store
 from crawlcat.sources.tables import read_table
 
 from . import brute
@@ -181,3 +182,14 @@ def test_links_per_listing_match_loop(spark, sf01):
         want[lid] = (n, urls)
     got = {r.listing_id: (r.links, r.distinct_urls) for r in hub.links_per_listing(spark, sf01).collect()}
     assert got == {lid: (n, len(urls)) for lid, (n, urls) in want.items()}
+
+
+def test_a_run_writes_only_the_rows_it_adds(spark, sf001, scratch):
+    first = hub.hub_ingest(spark, sf001, store_root=scratch, publish=True)
+    old, new = read_table(spark, sf001, "catalog_entries").count(), first.accepted.count()
+    again = hub.hub_ingest(spark, sf001, store_root=scratch, publish=True)
+    written = [store.read_version(spark, scratch, "catalog", v).count() for v in (1, first.version, again.version)]
+    assert written == [old, new, 0] and new > 0
+    catalog, index = store.read_together(spark, scratch, ["catalog", "checksum_index"])
+    assert catalog.count() == old + new
+    assert index.count() == read_table(spark, sf001, "checksum_index").count() + new

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlcat.plans import hub
 from crawlcat.sources import store
-from crawlcat.sources.tables import FETCHED_FILES_SCHEMA, read_table
+from crawlcat.sources.tables import CRAWLED_PAGES_SCHEMA, FETCHED_FILES_SCHEMA, read_table
 from crawlcat.streaming import incremental
 
 
@@ -68,3 +68,22 @@ def test_catalog_stream_in_batches_equals_one_pass(spark, sf001, scratch):
     catalog = store.read_version(spark, root, "catalog", store.latest_version(spark, root, "catalog"))
     assert set(hub.CATALOG_COLUMNS) <= set(catalog.columns)  # a hub run can go on from it
     assert catalog.where(F.col("ordinal").isin(sorted(want)) & F.col("download_date").isNull()).count() == 0
+
+
+def test_addresses_seen_in_an_earlier_batch_never_come_again(spark, scratch):
+    source, landed = os.path.join(scratch, "source"), os.path.join(scratch, "landed")
+    os.makedirs(source)
+    bodies = [["a.csv", "b.csv", "a.csv"], ["b.csv", "c.csv"], [], ["a.csv", "c.csv", "d.zip"]]
+    for i, names in enumerate(bodies):
+        page = (i, 7, i, "http://x.test/p", None, 200, True, "".join(f"<a href={n}>t</a>" for n in names))
+        spark.createDataFrame([page], CRAWLED_PAGES_SCHEMA).coalesce(1).write.parquet(f"{landed}/{i}")
+    settings = dict(spark.sparkContext.getConf().getAll()), spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    found = None
+    for i, expected in enumerate([{"a.csv": 0, "b.csv": 0}, {"c.csv": 1}, {}, {"d.zip": 3}]):
+        part = next(f for f in os.listdir(f"{landed}/{i}") if f.endswith(".parquet"))
+        os.link(f"{landed}/{i}/{part}", f"{source}/{i}.parquet")
+        before = set(found.collect()) if found else set()
+        found = incremental.first_seen_urls(spark, source, f"{scratch}/sink", f"{scratch}/ckpt")
+        new = {r.url.rsplit("/", 1)[1]: r.fetch_id for r in set(found.collect()) - before}
+        assert (new, found.count()) == (expected, len(before) + len(expected))
+    assert settings == (dict(spark.sparkContext.getConf().getAll()), spark.conf.get("spark.sql.streaming.stateStore.providerClass"))
