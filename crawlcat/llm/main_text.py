@@ -1,7 +1,8 @@
 """Main text of web pages, by classifying blocks in two passes.
 
 A page is cut into blocks at block-level tags.  Stop-word density, length, link
-density and the containers around a block decide the clear cases.  Blocks too
+density and the containers around a block decide the clear cases; where a text's
+language has no stop words here, or uses few, its sentences do.  Blocks too
 short or too odd to tell take the label of the nearest decided block, first of
 all within their own section of the page.
 """
@@ -31,21 +32,29 @@ STOP_WORDS = frozenset(
 LONG = 60
 #: Share of stop words from which a long block is prose.
 PROSE = 0.15
+#: Words from which a long block with few stop words can be prose, and how many of them are written small.
+SENTENCE_WORDS = 8
+SMALL = 0.5
 #: Share of characters inside links above which a block is navigation.
 LINKED = 0.5
 
+# The rest of an open tag after its name.  A quote opens a value only right after "=".
+_REST = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+|["'])*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select|button|object|math)\b[^>]*>"
+    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select|button|object|math)\b"
+    + _REST
+    + r">"
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)"
-    r"(?P<attributes>[^>\"']*+(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*+)*+(?:[\"'][^>]*)?)(?:>|\Z)"
+    rf"(?P<attributes>{_REST})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
+_SENTENCE_END = re.compile(r"[^\W\d_][.!?…;]+[\"'”»)]*(?:\s|\Z)|[。！？।؟۔።]")
 
 # Tags that end the block before them.
 _BLOCK_TAGS = frozenset(
@@ -222,7 +231,21 @@ def _is_prose(text: str) -> bool:
     if len(text) < LONG:
         return False
     words = [w.strip(".,;:!?\"'()") for w in text.lower().split()]
-    return sum(w in STOP_WORDS for w in words) >= PROSE * len(words)
+    return sum(w in STOP_WORDS for w in words) >= PROSE * len(words) or _has_sentences(text)
+
+
+def _has_sentences(text: str) -> bool:
+    """Whether a long text is made of sentences, judged without knowing its language.
+
+    Menus, lists of names and tables lack full stops or are written with capitals.
+    Scripts without spaces count by their characters.
+    """
+    if not _SENTENCE_END.search(text):
+        return False
+    words = [w for w in text.split() if w[0].isalpha()]
+    spaced = len(text) < 20 * len(text.split())
+    small = sum(w[0] == w[0].lower() for w in words)
+    return small >= SMALL * len(words) and (len(words) >= SENTENCE_WORDS or not spaced)
 
 
 def _decide(block: Block) -> bool | None:

@@ -106,7 +106,7 @@ _DOTTED_HINT = re.compile(rf"(?:dot|p(?:unkt|unto|oint))\s+{_ONE_DIGIT}|\.{_DIGI
 _DOTTED_PART = re.compile(r"\.|[^\W_]+")
 _TOKEN = re.compile(r"[^\W_]+")
 
-_BRACKETED = re.compile(r"\s*(?:[(\[{<]\s*(at|dot|punkt|punto|point|@|\.)\s*[)\]}>])\s*", re.IGNORECASE)
+_BRACKETED = re.compile(r"(?:[(\[{<]\s*(at|dot|punkt|punto|point|@|\.)\s*[)\]}>])\s*", re.IGNORECASE)
 # Domain endings: all country codes, and common others that seldom follow "dot" in prose.
 _ENDINGS = """
     ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd
@@ -119,11 +119,11 @@ _ENDINGS = """
     com org net edu gov mil int info biz name pro aero coop museum jobs mobi tel cat asia app dev blog shop store online
     site website tech cloud xyz email digital software agency media news academy berlin hamburg wien paris london nyc
 """.split()
-# Bare words count only in the whole shape "name at host dot ending".  Country codes that are
+# Bare words count only in the whole shape "name at host dot ending", which is looked for from its "at".  Country codes that are
 # also English words end no address after "the" and the like.  After a host of several
 # parts, any word but "dot" can be the ending.
-_WORDED = re.compile(
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:\s+dot\s+[A-Za-z0-9._%+-]+)*(?:\s+at\s+|\s*@\s*)"
+_WORDED_HOST = re.compile(
+    r"(?<!\s)(?:\s+at\s+|\s*@\s*)"
     r"(?!(?:the|a|an|this|that|each|every|one|my|your|his|her|its|our|their)\s+dot\s+"
     r"(?:am|as|at|be|by|do|in|is|me|my|no|so|to)\b)"
     r"(?:[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*?\s+dot\s+"
@@ -131,6 +131,7 @@ _WORDED = re.compile(
     r"|(?:(?!dot\b)[A-Za-z0-9-]+(?:\s+dot\s+|\.)){2,}(?!dot\b)[a-z]{2,}(?![A-Za-z0-9]))",
     re.IGNORECASE,
 )
+_WORDED_NAME = re.compile(r"[A-Za-z0-9._%+-]+(?:\s+dot\s+[A-Za-z0-9._%+-]+)*", re.IGNORECASE)
 _WORDED_PART = re.compile(r"\s+(at|dot|@)\s+", re.IGNORECASE)
 
 Edit = tuple[int, int, str]
@@ -156,15 +157,28 @@ def _join_addresses(text: str) -> Iterator[Edit]:
     """``(at)`` and ``[dot]`` anywhere, bare "at" and "dot" in a whole address."""
     sign = lambda word: "@" if word.lower() in ("at", "@") else "."
     if "(" in text or "[" in text or "{" in text or "<" in text:
+        done = 0
         for m in _BRACKETED.finditer(text):
-            yield m.start(), m.end(), sign(m[1])
+            start = m.start()
+            while start > done and text[start - 1].isspace():
+                start -= 1
+            done = m.end()
+            yield start, done, sign(m[1])
 
 
 def _join_worded(text: str) -> Iterator[Edit]:
     if " dot " in text.lower():
-        for address in _WORDED.finditer(text):
-            for m in _WORDED_PART.finditer(text, *address.span()):
-                yield m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else "."
+        names = {m.end(): m.start() for m in _WORDED_NAME.finditer(text)}
+        done = 0
+        for host in _WORDED_HOST.finditer(text):
+            start = names.get(host.start())
+            if start is not None and start < done:  # the last address ended inside this name
+                rest = [m.span() for m in _WORDED_NAME.finditer(text, done, host.start())]
+                start = rest[-1][0] if rest and rest[-1][1] == host.start() else None
+            if start is not None:
+                done = host.end()
+                for m in _WORDED_PART.finditer(text, start, done):
+                    yield m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else "."
 
 
 def _join_numbers(text: str) -> Iterator[Edit]:

@@ -110,12 +110,23 @@ def near_duplicates(
 
 
 def keep_one_of_each(df: DataFrame) -> DataFrame:
-    """The documents without near copies: of each component the smallest ``doc_id`` stays.
+    """The documents without near copies: of each component the row with the smallest ``doc_id`` stays.
 
-    Columns are unchanged.  Rows that share a ``doc_id`` are one document and stay or go together.
+    Columns are unchanged.  Every row is judged by its own text, whatever other rows share its id:
+    equal ids don't tie different texts together, a null id comes after all others, and
+    of rows with the same id and text one stays.
     """
-    copies = near_duplicates(df).where(F.col("doc_id") != F.col("component")).select("doc_id")
-    return df.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(*df.columns)
+    id = F.col("doc_id")
+    row = F.struct(id.isNull().alias("nameless"), id.alias("id"), F.xxhash64("text").alias("text"))
+    found = near_duplicates(df.select(row.alias("row"), "text"), "row")
+    judged = stored(found.groupBy("row", "component").agg(F.count("*").alias("n")), "near-copies")
+    repeated = judged.where("row = component and n > 1").select(F.col("row").alias("__row"))
+    others = judged.where("row != component or n > 1").select(F.col("row").alias("__row"))
+    named = df.withColumn("__row", row)
+    kept = named.join(others, "__row", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(named.join(repeated, "__row", "left_semi").dropDuplicates(["__row"]))
+    return kept.select(*df.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

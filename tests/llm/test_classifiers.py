@@ -95,3 +95,17 @@ def test_short_blocks_follow_their_neighbours():
     page = f"<div><p>{prose}</p><p>Yes.</p></div><div><a href=x>Home</a></div><div>Top</div>"
     assert main_text.main_text(page) == f"{prose}\nYes."
     assert main_text.main_text("<p>Hello") == "" and main_text.main_text(None) == ""
+
+
+def test_articles_without_known_stop_words_or_article_tags():
+    """Made-up pages whose article text is marked by hand."""
+    polish = "Wczoraj wieczorem rada miasta przyjęła nowy budżet, który przewiduje wyższe wydatki. Burmistrz dziękował mieszkańcom."
+    terse = "Stocks fell sharply Monday. Oil rose three percent, gold slipped. Traders blamed weak factory data, higher rates."
+    greek = "Το δημοτικό συμβούλιο ενέκρινε χθες τον νέο προϋπολογισμό, που προβλέπει υψηλότερες δαπάνες για σχολεία."
+    chinese = "市议会昨晚通过了新的预算，其中包括增加学校和道路的支出。市长感谢居民的耐心，并表示工程将于春季开始。委员会还讨论了新的公共汽车路线，以及老图书馆的修缮计划和明年的节日安排。"
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>Section {i} News And More</a>" for i in range(9)) + "</ul>"
+    for text in (polish, terse, greek, chinese):
+        assert main_text.main_text(f"<body>{menu}<div>{text}</div><div>{text}</div></body>") == f"{text}\n{text}"
+    prose = "The fox is in the house of the dog and it was not on the roof for a day."
+    page = f"<p title=it's>{prose}</p><p>{prose}</p><p title=isn't>{prose}</p><script data-a='>' b=it's>no</script>"
+    assert main_text.main_text(page) == "\n".join([prose] * 3)

@@ -97,3 +97,13 @@ def test_pipeline_stages_keep_columns(spark, folder):
     # 3, 4 and 8 have no letters; 2 copies 1; 7 repeats the words of 1.
     assert {r.doc_id for r in kept.select("doc_id").collect()} <= {1, 5, 6, 7, 9}
     assert (kept.where(F.col("doc_id") == 1).count() == 1) == some
+
+
+def test_near_copies_are_judged_row_by_row(spark):
+    other = "quite another text about ships and the sea and the wind over the bay at night "
+    rows = [(1, PROSE * 3, "a"), (2, PROSE * 3, "b"), (2, other, "c"), (None, PROSE * 3, "d"), (None, "eleven green boats left port before dawn with salt and rope", "e")]
+    rows += [(3, "words of a third kind, said once", "f")] * 3 + [(4, None, "g"), (5, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.source for r in kept.collect()) == ["a", "c", "e", "f", "g"]

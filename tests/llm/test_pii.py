@@ -1,6 +1,7 @@
 """Personal data: plain finds against the plain patterns, disguised ones by their source text."""
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,3 +80,18 @@ def test_prose_is_left_alone():
         assert pii.mask(text) == text
     assert pii.mask(None) is None
     assert pii.mask("to a.b@c.org or 10.0.0.1.") == "to <EMAIL> or <IP>."
+
+
+def test_long_texts_take_linear_time():
+    # Made-up filler around made-up disguises.
+    for filler in (" " * 500_000 + "(", "a dot " * 80_000, "( " * 200_000, "a @ " * 80_000, "at " * 150_000, "x at y dot " * 40_000):
+        start = time.perf_counter()
+        finds = hidden(filler + "; jane at mail dot example dot org")
+        assert finds[-1:] == [("email", "jane at mail dot example dot org")]
+        assert time.perf_counter() - start < 6, filler[:12]
+
+
+def test_names_after_an_address():
+    # Made-up addresses.
+    text = "jane at mail dot com dot foo at x dot org, and bob @ y dot net at z dot org"
+    assert hidden(text) == [("email", "jane at mail dot com"), ("email", "foo at x dot org"), ("email", "bob @ y dot net")]
