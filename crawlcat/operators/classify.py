@@ -65,7 +65,8 @@ def contains_join(texts: DataFrame, text: str, words: DataFrame, word: str) -> D
     return met.where(F.contains(F.col(text), F.col(word))).drop("_gram")
 
 
-def _probe(links: DataFrame) -> F.Column:
+def probe(links: DataFrame) -> F.Column:
+    """The lower-cased text in which keywords are looked up."""
     return F.lower(F.concat_ws(" ", F.col("text"), F.col("href")))
 
 
@@ -74,8 +75,8 @@ def match_pairs(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) -> Dat
 
     ``links`` must have the ``key`` columns plus ``text`` and ``href``.
     """
-    probe = links.select(*key, _probe(links).alias("_s"))
-    pairs = contains_join(probe, "_s", keyword_table(rules), "keyword_lc")
+    texts = links.select(*key, probe(links).alias("_s"))
+    pairs = contains_join(texts, "_s", keyword_table(rules), "keyword_lc")
     return pairs.groupBy(*key, "category").agg(F.min("category_rank").alias("category_rank"))
 
 
@@ -93,15 +94,15 @@ def ordered_taxonomy(rules: DataFrame) -> list[tuple[str, list[str]]] | None:
     return [(cat, sorted(words)) for cat, (_, words) in ordered]
 
 
-def categories_expr(probe: F.Column, taxonomy: list[tuple[str, list[str]]]) -> F.Column:
-    """Ordered array of the categories with a keyword contained in ``probe``."""
+def categories_expr(text: F.Column, taxonomy: list[tuple[str, list[str]]]) -> F.Column:
+    """Ordered array of the categories with a keyword contained in ``text``."""
     if not taxonomy:
         return F.array().cast("array<string>")
     hits = []
     for cat, words in taxonomy:
         cond = F.lit(False)
         for w in words:
-            cond = cond | F.contains(probe, F.lit(w))
+            cond = cond | F.contains(text, F.lit(w))
         hits.append(F.when(cond, F.lit(cat)))
     return F.array_compact(F.array(*hits))
 
@@ -114,7 +115,7 @@ def with_categories(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) ->
     """
     taxonomy = ordered_taxonomy(rules)
     if taxonomy is not None:
-        cats = categories_expr(_probe(links), taxonomy)
+        cats = categories_expr(probe(links), taxonomy)
         return links.withColumn("categories", cats).withColumn(
             "primary", F.get(F.col("categories"), 0)
         )

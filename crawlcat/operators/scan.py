@@ -105,3 +105,29 @@ def first_run_end(
         .groupBy(*part)
         .agg(F.min("_o").alias("stop"))
     )
+
+
+def next_value(
+    df: DataFrame,
+    part: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Add ``out`` = ``value`` (never null) of the row after this one per ``part`` in ``order``, or null.
+
+    ``order[0]`` must be an integer column; it defines the blocks.
+    """
+    part = list(part)
+    d = df.withColumn("_blk", _block(order[0], block_size)).withColumn("_v", value)
+    w_in = Window.partitionBy(*part, "_blk").orderBy(*order)
+    heads = d.groupBy(*part, "_blk").agg(F.min_by("_v", F.struct(*order)).alias("_head"))
+    w_blk = Window.partitionBy(*part).orderBy("_blk")
+    heads = heads.select(*part, "_blk", F.lead("_head").over(w_blk).alias("_later"))
+    return (
+        d.withColumn("_next", F.lead("_v").over(w_in))
+        .join(heads, [*part, "_blk"])
+        .withColumn(out, F.coalesce("_next", "_later"))
+        .drop("_blk", "_v", "_next", "_later")
+    )

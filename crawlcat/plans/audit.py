@@ -187,9 +187,14 @@ def issue_counts_of(spark: SparkSession, issues: DataFrame) -> DataFrame:
 # -- registered jobs -------------------------------------------------------------
 
 
+def located_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows with the path and content checksum of their located file (or nulls)."""
+    return _audit(spark, data_dir).resolved
+
+
 def resolve_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog row's located file (seed folders by rank, then root) and its checksum."""
-    return _audit(spark, data_dir).resolved.select("url", "filename", "path", "current_sha256")
+    return located_files(spark, data_dir).select("url", "filename", "path", "current_sha256")
 
 
 def audit_missing(spark: SparkSession, data_dir: str) -> DataFrame:
