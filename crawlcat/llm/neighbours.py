@@ -139,6 +139,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, scale: float = 64.0, id:
     by id.  Vectors that are null, empty or hold null or non-finite components take no part.
     A query is compared with the vectors of its own length; each length has its own index.
     Queries go to the tasks in blocks of about QUERY_BLOCK.
+
+    Repeated rows each take a rank.  Rows with a query's own id are never among its
+    neighbours.  An id that asks with several vectors asks with the smallest one.
     """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = vectors.where(F.col(vector).isNotNull() & (F.size(vector) > 0) & ~F.exists(vector, bad))
@@ -173,7 +176,7 @@ def _nearest_of_length(usable: DataFrame, length: int, total: int, asking: int,
     parts = []
     for block in range(blocks):
         mine = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)) == block
-        ids, queries = taken(usable.where(F.col("asks") & mine))
+        ids, queries = taken(usable.where(F.col("asks") & mine).groupBy("id").agg(F.min("vector").alias("vector")))
         shared = spark.sparkContext.broadcast((ids, queries, _floors(ids, queries, sample_ids, sample, k), pivots, k))
         part = index.mapInArrow(_searcher(shared), schema)
         parts.append(part if blocks == 1 else stored(_ranked(part, k), "neighbours").drop("rank"))

@@ -3,8 +3,8 @@
 A model file is read as protocol-buffer fields and rebuilt as a tokenizers
 pipeline: the model's character map and space rules as normaliser, the
 metaspace marker, unigram scores or BPE merges, and byte fallback.  It encodes
-whole batches on several threads and gives the same ids as the
-SentencePiece library.
+and decodes whole batches on several threads.  The SentencePiece library
+verifies the ids: where it gives others, its ids count, and the text is marked.
 """
 
 from __future__ import annotations
@@ -155,33 +155,30 @@ class Codec:
             MARK in piece.lstrip(MARK) for piece, _, _ in model.pieces
         )
         self.plain = not model.char_map and not model.squeeze_spaces
-        self.strip = int(model.dummy_prefix)
         self.joined = Tokenizer(self.tokenizer.model)  # for normalised words in a row
         self.joined.pre_tokenizer = pre_tokenizers.Metaspace(MARK, "never", split=True)
         self.begins = np.array([piece.startswith(MARK) for piece, _, _ in model.pieces])
-        self.bytes = [
-            bytes([int(piece[3:-1], 16)]) if kind == BYTE
-            else piece.replace(MARK, " ").encode() if kind in (NORMAL, USER_DEFINED)
-            else None
-            for piece, _, kind in model.pieces
-        ]
+        self.readable = np.array([kind in (NORMAL, USER_DEFINED, BYTE) for *_, kind in model.pieces])
         self.keep = keep
         self.words: dict[str, bytes] = {}
-        self.differing = 0
+        self.differing: set[str] = set()  # words whose ids the SentencePiece library corrected
 
-    def _checked(self, texts: list[str], marked: list[str] | None = None) -> list[list[int]]:
-        """Ids from the tokenizers library; the SentencePiece library's where the two differ."""
+    def _checked(self, texts: list[str], marked: list[str] | None = None) -> tuple[list[list[int]], list[bool]]:
+        """Ids from the tokenizers library, and where the SentencePiece library had to correct them."""
         encode = self.joined.encode_batch_fast if marked else self.tokenizer.encode_batch_fast
         found = [e.ids for e in encode(marked or texts, add_special_tokens=False)]
         expected = self.library.encode(texts, num_threads=1)
-        self.differing += sum(a != b for a, b in zip(found, expected))
-        return expected
+        differs = [a != b for a, b in zip(found, expected)]
+        return [b if d else a for a, b, d in zip(found, expected, differs)], differs
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, a thousand to a text; a piece that opens with the marker opens a word."""
         groups = [words[at : at + 1000] for at in range(0, len(words), 1000)]
         encoded = self._checked([" ".join(g) for g in groups], [MARK + MARK.join(g) for g in groups])
-        for group, ids in zip(groups, encoded):
+        for group, ids, differs in zip(groups, *encoded):
+            if differs:
+                one_by_one = self._checked(group, [MARK + word for word in group])[1]
+                self.differing.update(word for word, other in zip(group, one_by_one) if other)
             flat = np.array(ids, np.int32)
             starts = np.flatnonzero(self.begins[flat])
             if len(starts) != len(group):
@@ -196,8 +193,13 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's ids, as 32-bit integers."""
+        return self.verify(texts)[0]
+
+    def verify(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Each text's ids, and whether the SentencePiece library had to correct them."""
         if len(self.words) > self.keep:
             self.words.clear()
+            self.differing.clear()
         split: list[list[str] | None] = []
         whole: list[str] = []
         for text in texts:
@@ -210,22 +212,29 @@ class Codec:
         # An empty word is a space at the end of a text: the bare marker.
         self.words[""] = np.int32(self.library.piece_to_id(MARK)).tobytes()
         self._learn(list({w for words in split if words for w in words}.difference(self.words)))
-        rest = (np.array(ids, np.int32).tobytes() for ids in self._checked(whole))
-        ids_of = self.words.__getitem__
-        joined = (next(rest) if words is None else b"".join(map(ids_of, words)) for words in split)
-        return [np.frombuffer(ids, np.int32) for ids in joined]
+        rest = zip(*self._checked(whole))
+        ids_of, found, corrected = self.words.__getitem__, [], []
+        for words in split:
+            if words is None:
+                ids, differs = next(rest)
+                found.append(np.array(ids, np.int32))
+            else:
+                differs = bool(self.differing) and not self.differing.isdisjoint(words)
+                found.append(np.frombuffer(b"".join(map(ids_of, words)), np.int32))
+            corrected.append(differs)
+        return found, corrected
 
     def decode(self, batch: list[Sequence[int]]) -> list[str]:
-        """Join the pieces' bytes; other ids are left to the SentencePiece library."""
-        texts = []
-        for ids in batch:
-            ids = ids.tolist() if isinstance(ids, np.ndarray) else ids
-            try:
-                text = b"".join(map(self.bytes.__getitem__, ids)).decode()
-                texts.append(text[self.strip :] if text.startswith(" ") else text)
-            except (TypeError, UnicodeDecodeError):
-                texts.append(self.library.decode(ids))
-        return texts
+        """Texts from the rebuilt decoder.
+
+        Control and unknown pieces, and bytes that form no character, are left to the SentencePiece library.
+        """
+        arrays = [np.asarray(ids, np.int64) for ids in batch]
+        texts = self.tokenizer.decode_batch([ids.tolist() for ids in arrays], skip_special_tokens=False)
+        return [
+            text if self.readable[ids].all() and "\ufffd" not in text else self.library.decode(ids.tolist())
+            for ids, text in zip(arrays, texts)
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -283,17 +292,18 @@ def document_tokens(spark: SparkSession, data_dir: str, model: bytes | None = No
     """Every document encoded and decoded again.
 
     ``n_tokens`` and ``ids_sha256`` (of the ids as little-endian 32-bit integers)
-    describe the encoding; ``round_trip`` is true where decoding gives the text back.
+    describe the encoding; ``round_trip`` is true where decoding gives the text back,
+    ``corrected`` where the two libraries' ids differ, so that SentencePiece's are given.
     A null text has no tokens and comes back as empty.
     """
 
     def each(codec: Codec, keys: list, texts: list) -> list[tuple]:
         texts = [t or "" for t in texts]
-        encoded = codec.encode(texts)
+        encoded, corrected = codec.verify(texts)
         digests = (hashlib.sha256(ids.astype("<i4")).hexdigest() for ids in encoded)
         same = (a == b for a, b in zip(texts, codec.decode(encoded)))
-        return list(zip(keys, map(len, encoded), digests, same))
+        return list(zip(keys, map(len, encoded), digests, same, corrected))
 
     rows = documents(spark, data_dir).select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_tokens long, ids_sha256 string, round_trip boolean"
+    schema = "doc_id long, n_tokens long, ids_sha256 string, round_trip boolean, corrected boolean"
     return _map_batches(rows, schema, model or read_model(), each)

@@ -17,11 +17,26 @@ def test_parity_and_round_trip():
     texts += ["plain words in a row", " leading", "trailing ", "two  spaces", "", "a" * 5000]
     for at in range(0, len(texts), 500):
         part = texts[at : at + 500]
-        ids = codec.encode(part)
+        ids, corrected = codec.verify(part)
+        assert not any(corrected)
         assert [i.tolist() for i in ids] == library.encode(part)
         assert codec.decode(ids) == library.decode(library.encode(part))
         assert codec.decode(ids) == [t.replace("▁", " ") for t in part]
-    assert codec.differing == 0
+    broken = [[5, 300, 227], [0, 1, 2, 400], []]
+    assert codec.decode(broken) == library.decode(broken)
+
+
+def test_ids_that_differ_are_corrected_and_marked():
+    model = pieces.read_model()
+    codec = pieces.Codec(model)
+    other = pieces.Model.parse(model)
+    other.pieces = [(p if p != "▁the" else "▁t#e", score, kind) for p, score, kind in other.pieces]
+    codec.tokenizer = pieces.build_tokenizer(other)
+    codec.joined.model = codec.tokenizer.model
+    texts = ["in the end", "an end", "the  gap", "an  end"]
+    ids, corrected = codec.verify(texts)
+    assert corrected == [True, False, True, False]
+    assert [i.tolist() for i in ids] == codec.library.encode(texts)
 
 
 def message(*fields):
@@ -46,3 +61,8 @@ def test_unigram_models_are_rebuilt():
     tokenizer = pieces.build_tokenizer(model)
     assert isinstance(tokenizer.normalizer, normalizers.Sequence)
     assert tokenizer.encode("  the   the ").tokens == ["▁the", "▁the"]
+    library = sentencepiece.SentencePieceProcessor(model_proto=data)
+    codec = pieces.Codec(data)
+    random.seed(2)
+    texts = ["".join(random.choices(["the", "t", "he", " ", "  ", "x"], k=random.randrange(12))) for _ in range(500)]
+    assert [i.tolist() for i in codec.encode(texts)] == library.encode(texts)
