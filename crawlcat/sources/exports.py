@@ -2,7 +2,8 @@
 
 An export is one JSON object per file (url -> metadata, or checksum -> url),
 as written by :func:`crawlcat.sources.sinks.write_json_object` or by any
-tool that writes the same shape.  A file that is absent, empty or not valid
+tool that writes the same shape, or a folder of such files, as written by
+:func:`crawlcat.sources.sinks.write_json_parts` for large tables.  A file that is absent, empty or not valid
 JSON of that shape reads as an empty table, so a damaged export never stops
 a run; the next ingest then rebuilds from what it finds.  Each file is one
 document and is parsed by one task; the entries are exploded into rows
@@ -33,7 +34,7 @@ def _documents(spark: SparkSession, path: str) -> DataFrame | None:
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p):
         return None
-    return spark.read.text(path, wholetext=True)
+    return spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
 
 
 def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:

@@ -41,6 +41,17 @@ def test_absent_or_corrupt_export_reads_empty(spark, scratch):
     assert exports.read_checksum_index_json(spark, bad).count() == 0
 
 
+def test_large_exports_are_read_in_parts(spark, sf001, scratch):
+    index = read_table(spark, sf001, "checksum_index").select("checksum", "url")
+    sinks.write_json_parts(index, "checksum", F.col("url"), f"{scratch}/checksums", per_document=20)
+    documents = [json.loads(r.json) for r in sinks.read_json_documents(spark, f"{scratch}/checksums", "part").collect()]
+    assert len(documents) == index.count() // 20 + 1 and max(map(len, documents)) < 60
+    back = exports.read_checksum_index_json(spark, f"{scratch}/checksums")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, index.collect()))
+    sinks.write_json_parts(index.limit(0), "checksum", F.col("url"), f"{scratch}/none")
+    assert exports.read_checksum_index_json(spark, f"{scratch}/none").count() == 0
+
+
 def test_json_documents_are_written_entry_by_entry(spark, scratch):
     entries = [(g, f'k"{i}', i if i % 3 else None) for g in (1, 2) for i in range(g * 20)]
     frame = spark.createDataFrame(entries, "g long, k string, v int").repartition(3)
