@@ -9,6 +9,7 @@ from datetime import datetime
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawlcat.operators.components import linked_groups
 from crawlcat.plans import archive, employers, recovery, releases
@@ -112,6 +113,21 @@ def test_versions_far_apart_are_compared(spark, scratch):
     assert tuple(got) == ("u", 25, 30, 26, 4)
 
 
+def test_versions_that_nothing_follows_are_compared_only_on_the_way(spark):
+    # Made-up versions: most keep three of five groups and add two of their own, so none follows them.
+    groups = [
+        (1 + i, f"E{g}" if g < 3 or i in (0, 40, 41, 90) else f"own {i} {g}") for i in range(100) for g in range(5)
+    ]
+    groups = spark.createDataFrame([("u", *g) for g in groups], "url string, version long, group string")
+    versions = groups.groupBy("url", "version").agg(F.count(F.lit(1)).alias("size"))
+    steps, still_open = archive._near_followers(groups, versions, 0.8)
+    assert still_open.count() > 50 and {(r.version, r.next) for r in steps.collect()} == {(41, 42)}
+    leaps = archive._leaps(steps)
+    first = spark.createDataFrame([("u", 1)], "url string, version long")
+    starts = archive._starts_after_gaps(first, leaps, still_open, groups, 0.8)
+    assert {r.version for r in archive._reached(starts, leaps).collect()} == {1, 41, 42, 91}
+
+
 def test_overlapping_files_match_all_pairs(spark, data):
     current = {r.file_id for r in releases.current_files(read_table(spark, data, "data_files")).collect()}
     records = {f.file_id: set(rows) for f, rows in _files(spark, data) if f.file_id in current and rows}
