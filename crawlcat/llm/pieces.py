@@ -146,7 +146,7 @@ class Codec:
     a setting that holds for the process from its first batch on.
     """
 
-    def __init__(self, data: bytes, keep: int = 150_000, threads: int = 2):
+    def __init__(self, data: bytes, keep: int = 400_000, threads: int = 2):
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = Model.parse(data)
         self.tokenizer = build_tokenizer(model)

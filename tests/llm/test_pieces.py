@@ -66,3 +66,12 @@ def test_unigram_models_are_rebuilt():
     random.seed(2)
     texts = ["".join(random.choices(["the", "t", "he", " ", "  ", "x"], k=random.randrange(12))) for _ in range(500)]
     assert [i.tolist() for i in codec.encode(texts)] == library.encode(texts)
+
+
+def test_common_words_stay_known_in_a_large_vocabulary(monkeypatch):
+    codec = pieces.Codec(pieces.read_model())
+    texts = [" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, 200_000, 1000)]  # made-up words
+    first = codec.encode(texts)
+    learned = []
+    monkeypatch.setattr(codec, "_learn", learned.extend)
+    assert all((a == b).all() for a, b in zip(first, codec.encode(texts))) and not learned
