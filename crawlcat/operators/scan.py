employer_history: bring each employer's figures together once

Symptom: employer_history shuffled about 30 times the data it read.
Evidence: On 12,000 data files (0.01 GB) the profiler counted 44 exchanges, 347 MB of shuffle written and 367 MB read. Most employers have a few changes only, so nearly every row was a time block of its own, and each of three running sums and the search for the next change shuffled all rows four times.
Fix: Records are shuffled by file once, then added up and joined with the file's time in force in place. Groups that one task can scan are brought together once for all sums; only groups that may have over 1,000,000 rows are still scanned in time blocks.
Effect: at 1 GB of input CPU 823 -> 371 s, shuffle 3.39 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 219 -> 252 MB; at 6 GB of input CPU 2823 -> 970 s, shuffle 21.41 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 841 -> 1109 MB; with hot keys, at 1 GB of input CPU 710 -> 402 s, shuffle 3.39 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 219 -> 252 MB.

@@ -6,17 +6,26 @@ group's order into fixed-size blocks of the leading order column, scan
 inside each block (bounded windows), scan the per-block summaries (one row
 per block, so far fewer rows), and join the block offsets back.  The result
 is exactly the sequential scan.
+
+Blocks pay only for long groups.  Where most groups are short, nearly every
+row is a block of its own, and :func:`by_length` scans them whole instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 4096
 
+# Most rows of a group that one task scans alone.
+WHOLE_GROUP_ROWS = 1_000_000
+
+# Groups are counted together in this many buckets, so the counts stay few for any number of groups.
+_BUCKETS = 1 << 14
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -24,19 +33,45 @@ def _block(order_lead: str, block_size: int) -> Column:
     return F.floor(F.col(order_lead) / F.lit(block_size)).cast("long")
 
 
+def by_length(
+    df: DataFrame,
+    part: Sequence[str],
+    job: Callable[[DataFrame, int | None], DataFrame],
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """``job(rows, block_size)`` over all groups of ``df``, which is read twice.
+
+    Groups that one task can scan are brought together once and given with None as
+    block size, so all that the job does within a group moves no more rows.  Only
+    groups that may have more than ``WHOLE_GROUP_ROWS`` rows are scanned in blocks.
+    """
+    bucket = F.pmod(F.xxhash64(*part), F.lit(_BUCKETS))
+    counts = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    crowded = [row["bucket"] for row in counts.where(F.col("rows") > WHOLE_GROUP_ROWS).collect()]
+    if not crowded:
+        return job(df.repartition(*part), None)
+    short = job(df.where(~bucket.isin(crowded)).repartition(*part), None)
+    return short.unionByName(job(df.where(bucket.isin(crowded)), block_size))
+
+
 def running_sum(
     df: DataFrame,
     part: Sequence[str],
     order: Sequence[str],
     value: Column,
     out: str,
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``value`` per ``part`` in ``order``.
 
     ``order[0]`` must be a non-negative integer column; it defines the blocks.
+    Without a block size each group is scanned whole.  Rows with a null in
+    ``part`` are left out.
     """
     part = list(part)
+    if block_size is None:
+        whole = Window.partitionBy(*part).orderBy(*order).rowsBetween(_UNBOUNDED, 0)
+        return df.dropna(subset=part).withColumn(out, F.sum(value.cast("long")).over(whole))
     d = df.withColumn("_blk", _block(order[0], block_size)).withColumn("_v", value.cast("long"))
     w_in = Window.partitionBy(*part, "_blk").orderBy(*order).rowsBetween(_UNBOUNDED, 0)
     local = d.withColumn("_local", F.sum("_v").over(w_in))
@@ -113,13 +148,18 @@ def next_value(
     order: Sequence[str],
     value: Column,
     out: str,
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``out`` = ``value`` (never null) of the row after this one per ``part`` in ``order``, or null.
 
-    ``order[0]`` must be an integer column; it defines the blocks.
+    ``order[0]`` must be an integer column; it defines the blocks.  Without a
+    block size each group is scanned whole.  Rows with a null in ``part`` or
+    ``order[0]`` are left out.
     """
     part = list(part)
+    if block_size is None:
+        whole = Window.partitionBy(*part).orderBy(*order)
+        return df.dropna(subset=[*part, order[0]]).withColumn(out, F.lead(value).over(whole))
     d = df.withColumn("_blk", _block(order[0], block_size)).withColumn("_v", value)
     w_in = Window.partitionBy(*part, "_blk").orderBy(*order)
     heads = d.groupBy(*part, "_blk").agg(F.min_by("_v", F.struct(*order)).alias("_head"))

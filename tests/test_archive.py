@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from crawlcat.operators import scan
 from crawlcat.operators.components import linked_groups
 from crawlcat.plans import archive, employers, recovery, releases
 from crawlcat.sources import datafiles, store
@@ -90,6 +91,33 @@ def test_history_is_the_state_at_every_moment(spark, data):
     assert Counter(got) == Counter(want)
 
 
+def test_history_brings_the_figures_of_an_employer_together_once(spark, sf01):
+    plan = archive.employer_history(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_long_histories_are_the_same_in_blocks(spark, sf01, monkeypatch):
+    whole = Counter(archive.employer_history(spark, sf01).collect())
+    for rows in (0, 3):  # all groups in blocks, and only some
+        monkeypatch.setattr(scan, "WHOLE_GROUP_ROWS", rows)
+        assert Counter(archive.employer_history(spark, sf01).collect()) == whole
+
+
+def test_whole_groups_leave_out_the_rows_that_blocks_leave_out(spark):
+    rows = [("a", 1, 5), ("a", 9, 7), (None, 2, 3), ("b", 4, None), ("b", 5, 2), ("a", 3, 2), ("a", 3, 2)]
+    df = spark.createDataFrame(rows, "part string, day int, value long")
+    undated = df.union(spark.createDataFrame([("a", None, 1)], df.schema))
+    for size in (None, 2):
+        sums = scan.running_sum(df, ["part"], ["day"], F.col("value"), "out", size).collect()
+        assert Counter((r.part, r.day, r.out) for r in sums) == Counter(
+            [("a", 1, 5), ("a", 3, 7), ("a", 3, 9), ("a", 9, 16), ("b", 4, None), ("b", 5, 2)]
+        )
+        later = scan.next_value(undated, ["part"], ["day"], F.col("day"), "out", size).collect()
+        assert Counter((r.part, r.day, r.out) for r in later) == Counter(
+            [("a", 1, 3), ("a", 3, 3), ("a", 3, 9), ("a", 9, None), ("b", 4, 5), ("b", 5, None)]
+        )
+
+
 def test_reliable_releases_follow_the_last_version_that_passed(spark, data):
     want, held, last = {}, {}, {}
     for f, rows in _files(spark, data):
