relevant_links: test each link for keywords with one pattern

Symptom: relevant_links spent most of its CPU time after the links had been found, far more than parsing the pages took.
Evidence: Spark moved the filter on categories below the columns it reads and repeated the work on a link's markup for every keyword: 26 splits of the markup in the plan. Over 0.05 GB of pages the profiler measured 698 JVM seconds a GB, 30 GC seconds a GB and no Python.
Fix: Links without a category are left out by one pattern of all keywords, which mentions the text once. With a large taxonomy an inner join does the same.
Effect: at 1 GB of input CPU 688 -> 241 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 57 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2804 -> 780 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 77 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 738 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,8 @@ back into an ordered list with one shuffle keyed by the link.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,14 +109,30 @@ def categories_expr(text: F.Column, taxonomy: list[tuple[str, list[str]]]) -> F.
     return F.array_compact(F.array(*hits))
 
 
-def with_categories(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def any_category(text: F.Column, taxonomy: list[tuple[str, list[str]]]) -> F.Column:
+    """True when ``text`` contains a keyword of any category.
+
+    Spark moves a filter below the columns it reads and works them out again for each
+    mention.  One pattern mentions ``text`` once, where a test per keyword would parse
+    a link's markup once per keyword.
+    """
+    words = [word for cat, words in taxonomy if cat is not None for word in words if word is not None]
+    return text.rlike("|".join(map(re.escape, words))) if words else F.lit(False)
+
+
+def with_categories(
+    links: DataFrame, rules: DataFrame, key: tuple[str, ...], matched_only: bool = False
+) -> DataFrame:
     """``links`` plus ``categories`` (ordered by rank; empty when none) and ``primary``.
 
     ``key`` must identify a link row.  A small taxonomy is applied as a
     literal expression (narrow, no shuffle); a large one by the join form.
+    With ``matched_only`` links without a category are left out.
     """
     taxonomy = ordered_taxonomy(rules)
     if taxonomy is not None:
+        if matched_only:
+            links = links.where(any_category(probe(links), taxonomy))
         cats = categories_expr(probe(links), taxonomy)
         return links.withColumn("categories", cats).withColumn(
             "primary", F.get(F.col("categories"), 0)
@@ -124,7 +142,7 @@ def with_categories(links: DataFrame, rules: DataFrame, key: tuple[str, ...]) ->
     )
     cats = F.coalesce(F.col("_ranked.category"), F.array().cast("array<string>"))
     return (
-        links.join(ranked, list(key), "left")
+        links.join(ranked, list(key), "inner" if matched_only else "left")
         .withColumn("categories", cats)
         .withColumn("primary", F.get(F.col("categories"), 0))
         .select(*links.columns, "categories", "primary")

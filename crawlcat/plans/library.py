@@ -213,10 +213,8 @@ def relevant_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library data links matching at least one taxonomy category."""
     rules = read_table(spark, data_dir, "keyword_rules")
     data = _library_listing_links(spark, data_dir)
-    return (
-        classify.with_categories(data, rules, ("fetch_id", "pos"))
-        .where(F.size("categories") > 0)
-        .select("fetch_id", "pos", "href", "text", "categories")
+    return classify.with_categories(data, rules, ("fetch_id", "pos"), matched_only=True).select(
+        "fetch_id", "pos", "href", "text", "categories"
     )
 
 

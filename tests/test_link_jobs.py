@@ -11,7 +11,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from crawlcat.operators import classify
 from crawlcat.plans import hub, library, manifest, report
 from crawlcat.sources.tables import read_table
 
@@ -81,6 +83,26 @@ def test_relevant_links_match_a_category(spark, odd_dir, tables, anchors):
     assert want and _rows(library.relevant_links(spark, odd_dir)) == _expected(want)
 
 
+def test_relevant_links_read_the_markup_of_a_link_once_per_step(spark, sf01):
+    plan = library.relevant_links(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("split(") <= 2  # the filter's text and the column
+
+
+def test_links_without_a_category_are_left_out(spark, monkeypatch):
+    rules = [("odd", 2, "a+b (c"), ("odd", 2, r"\q.e\E"), ("plain", 1, "Fee"), (None, 3, "nameless"), ("odd", 2, "é|x")]
+    rules = spark.createDataFrame(rules, "category string, category_rank int, keyword string")
+    texts = ["A+B (C) fee", "aab c", r"\Q.E\e", r"\qxe\e", "nameless", "", None, "É|X", "é", "fee"]
+    found = spark.createDataFrame([*enumerate(texts)], "id long, text string").withColumn("href", F.lit("/f.csv"))
+    every = classify.with_categories(found, rules, ("id",)).where(F.size("categories") > 0).collect()
+    assert {r.id: r.categories for r in every} == {0: ["plain", "odd"], 2: ["odd"], 7: ["odd"], 9: ["plain"]}
+    assert _rows(classify.with_categories(found, rules, ("id",), matched_only=True)) == _expected(map(tuple, every))
+    none = classify.with_categories(found, rules.limit(0), ("id",), matched_only=True)
+    assert none.isEmpty()
+    monkeypatch.setattr(classify, "MAX_LITERAL_KEYWORDS", 0)
+    named = rules.where("category IS NOT NULL")
+    assert _rows(classify.with_categories(found, named, ("id",), matched_only=True)) == _expected(map(tuple, every))
+
+
 def test_largest_page_number_in_links(spark, odd_dir, tables, anchors):
     largest, pages = {}, defaultdict(set)
     for page in tables["crawled_pages"]:
