op1_rule_ensemble_quality: cut each text into words and lines once

Symptom: op1_rule_ensemble_quality spent nearly all its CPU time on the statistics of texts.
Evidence: The plan cut each text 11 times into words or lines and went through it 6 times more to count kinds of characters. Over 0.10 GB the profiler measured 620 JVM seconds and 14 GC seconds a GB, and no Python.
Fix: Words and lines are cut once and shared by all statistics. Capitals, digits and signs are counted in what is left of a text without all other characters.
Effect: at 0.6 GB of input CPU 795 -> 347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.16 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 2 -> 2 MB; at 6 GB of input CPU 5013 -> 1465 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.71 GB, longest task 110 -> 32 s, peak JVM execution memory of a task 2 -> 2 MB; with hot keys, at 0.6 GB of input CPU 408 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.67 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 2 -> 2 MB.

@@ -35,14 +35,26 @@ _SYMBOLS = "#$%&*+/<=>@\\^_`{|}~"
 _STOPS = ".,;:?!"
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a text by name; all are 0 for a null or empty text."""
-    text = F.coalesce(text, F.lit(""))
-    length = F.length(text)
+def statistics(df: DataFrame, key: str) -> DataFrame:
+    """``key`` and the statistics of each row's ``text``; all are 0 for a null or empty text.
+
+    Each text is cut into words and lines once.  Capitals, digits and signs are counted
+    in what is left without all other characters, which is a small part of most texts.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    unspaced = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit("")), " \n\t", text)
+    others = f"[^{re.escape(_CAPITALS + _DIGITS + _SYMBOLS + _STOPS)}]+"
+    parts = df.select(
+        F.col(key),
+        F.length(text).alias("length"),
+        (F.length(text) - F.length(unspaced)).alias("spaces"),
+        F.regexp_replace(text, others, "").alias("marks"),
+        F.array_remove(F.split(text, r"\s+"), "").alias("words"),
+        F.array_remove(F.split(text, "\n"), "").alias("lines"),
+    )
+    length, marks, words, lines = (F.col(name) for name in ("length", "marks", "words", "lines"))
     per = lambda n, total: F.when(total > 0, n / total).otherwise(0.0)
-    share = lambda chars: per(length - F.length(F.translate(text, chars, "")), length)
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda x: x != "")
+    share = lambda chars: per(F.length(marks) - F.length(F.translate(marks, chars, "")), length)
     stats = {
         "log_length": F.log1p(length.cast("double")),
         "capitals": share(_CAPITALS),
@@ -50,13 +62,13 @@ def statistics(text: Column) -> dict[str, Column]:
         "symbols": share(_SYMBOLS),
         "stops": share(_STOPS),
         "exclamations": share("!"),
-        "spaces": share(" \n\t"),
+        "spaces": per(F.col("spaces"), length),
         "distinct_words": per(F.size(F.array_distinct(words)), F.size(words)),
         "word_length": per(length, F.size(words)),
         "distinct_lines": per(F.size(F.array_distinct(lines)), F.size(lines)),
         "line_words": per(F.size(words), F.size(lines)),
     }
-    return {name: column.cast("double") for name, column in stats.items()}
+    return parts.select(F.col(key), *[column.cast("double").alias(name) for name, column in stats.items()])
 
 
 #: (statistic, whether it must lie above, threshold)
@@ -131,13 +143,13 @@ def score_quality(
     The ensemble is fitted on about ``sample`` rows of ``labels`` where ``usable``
     holds, picked by a hash of the key.  Only statistics of the text enter a score.
     """
-    stats = statistics(F.col("text"))
-    rows = materialize(df.select(F.col(key), *[column.alias(name) for name, column in stats.items()]))
+    rows = materialize(statistics(df, key))
+    stats = rows.columns[1:]
     known = labels.where(usable & F.col(label).isNotNull()).select(key, label)
     total = max(known.count(), 1)
     picked = known.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(total)) < sample)
     training = materialize(rows.join(picked, key).repartition(4, key))
-    ensemble = fit_rules(training, label, list(stats))
+    ensemble = fit_rules(training, label, stats)
     return rows.select(key, ensemble.score().alias("score"), *stats)
 
 

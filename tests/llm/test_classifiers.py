@@ -1,5 +1,9 @@
 """Held-out accuracy of the trained operators, and rules that can be read by hand."""
 
+import math
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from crawlcat.llm import language, main_text, quality
@@ -12,6 +16,32 @@ def test_quality_on_held_out_documents(spark, sf01):
     assert (found.predicted == found.quality).mean() > 0.95
 
 
+def test_statistics_of_odd_texts(spark):
+    texts = [None, "", " \n\t ", "\n\na b\r\na\x0bB\n", "É! 1]2[3 ^-\\ \u00a0ß", "Да! 漢字 😀😀\t😀", "NO! NO!\nNO! NO!", "word", "word"]
+    rows = [(i if i < 7 else None, text) for i, text in enumerate(texts)]
+    found = quality.statistics(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()
+    expected = []
+    for key, text in rows:
+        text = text or ""
+        words = [w for w in re.split(r"[ \t\n\x0b\f\r]+", text) if w]
+        lines = [x for x in text.split("\n") if x]
+        shares = [
+            sum(c in chars for c in text) / max(len(text), 1)
+            for chars in (quality._CAPITALS, "0123456789", "#$%&*+/<=>@\\^_`{|}~", ".,;:?!", "!", " \n\t")
+        ]
+        per = [(len(set(words)), words), (len(text), words), (len(set(lines)), lines), (len(words), lines)]
+        expected.append((key, math.log1p(len(text)), *shares, *[n / len(of) if of else 0.0 for n, of in per]))
+    order = lambda row: (row[0] is None, row[0] or 0)
+    for row, wanted in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
+        assert row[0] == wanted[0] and row[1:] == pytest.approx(wanted[1:], rel=1e-12)
+
+
+def test_texts_are_cut_into_words_and_lines_once(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    plan = quality.statistics(docs, "doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2 and "translate(coalesce(" not in plan
+
+
 def test_tree_paths_become_rules():
     printed = """DecisionTreeClassificationModel: depth=2
   If (feature 0 <= 0.5)
